@@ -1,0 +1,24 @@
+"""Join helpers: broadcast a side only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup table may have to be shipped whole to every
+# task. A subscriber or host-name row is well under 1 KiB, so this keeps each
+# broadcast below ~100 MiB; larger tables are joined with a shuffle instead.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``row_limit`` rows, else ``df`` unchanged.
+
+    Counting runs one small job over the lookup table, which is what proves the
+    bound; a table over the limit falls back to a shuffled join, which adaptive
+    execution may still turn into a broadcast once it sees the real size.
+    """
+    if df.isStreaming:
+        return df
+    n = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if n <= row_limit else df
