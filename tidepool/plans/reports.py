@@ -92,3 +92,120 @@ def destinations_by_packets_query(spark: SparkSession, tables_dir: str) -> DataF
 
 def total_usage_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.total_usage(_stats(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------------------
+# Each statement states what the report above of the same name returns, with its default parameters.
+
+_AS_OF = "TIMESTAMPTZ '2026-03-01 18:00:00+00'"
+
+RECENT_SUBSCRIBER_STATS_SQL = f"""
+SELECT timestamp, subscriber, second_party, bytes FROM subscriber_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 1 HOUR AND timestamp <= {_AS_OF}
+ORDER BY timestamp DESC, subscriber, second_party, bytes LIMIT 100
+"""
+
+RECENT_GLOBAL_STATS_SQL = f"""
+SELECT timestamp, second_party, packets, bytes FROM global_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 1 HOUR AND timestamp <= {_AS_OF}
+ORDER BY timestamp DESC, second_party, packets, bytes LIMIT 100
+"""
+
+RECENT_ANOMALIES_SQL = f"""
+SELECT timestamp, detection_time, subscriber, second_party, anomaly_type, severity, anomaly_score,
+       current_value, baseline_value, description
+FROM traffic_anomalies
+WHERE timestamp >= {_AS_OF} - INTERVAL 1 HOUR AND timestamp <= {_AS_OF}
+ORDER BY detection_time DESC, timestamp DESC, subscriber, second_party, anomaly_type LIMIT 100
+"""
+
+SUBSCRIBER_SUMMARY_SQL = f"""
+SELECT subscriber, CAST(SUM(bytes) AS BIGINT) AS total_bytes, COUNT(*) AS connection_count,
+       COUNT(DISTINCT second_party) AS unique_destinations
+FROM subscriber_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY subscriber ORDER BY total_bytes DESC, subscriber LIMIT 10
+"""
+
+SUBSCRIBER_ACTIVITY_SQL = f"""
+SELECT subscriber, COUNT(*) AS connection_count, CAST(SUM(bytes) AS BIGINT) AS total_bytes,
+       COUNT(DISTINCT second_party) AS unique_destinations, MAX(timestamp) AS last_activity
+FROM subscriber_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY subscriber ORDER BY total_bytes DESC, subscriber
+"""
+
+TOP_DESTINATIONS_SQL = f"""
+SELECT second_party AS destination, COUNT(*) AS connection_count, CAST(SUM(bytes) AS BIGINT) AS total_bytes,
+       COUNT(DISTINCT subscriber) AS unique_subscribers
+FROM subscriber_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY second_party ORDER BY total_bytes DESC, destination LIMIT 10
+"""
+
+TOP_DESTINATIONS_LAST_SEEN_SQL = f"""
+SELECT second_party, CAST(SUM(bytes) AS BIGINT) AS total_bytes, COUNT(DISTINCT subscriber) AS unique_subscribers,
+       MAX(last_seen) AS last_seen
+FROM subscriber_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY second_party ORDER BY total_bytes DESC, second_party LIMIT 10
+"""
+
+ANOMALY_SUMMARY_SQL = f"""
+SELECT severity, COUNT(*) AS anomaly_count, COUNT(DISTINCT subscriber) AS affected_subscribers
+FROM traffic_anomalies
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY severity
+ORDER BY CASE severity WHEN 'CRITICAL' THEN 0 WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'LOW' THEN 3 ELSE 4 END,
+         severity
+"""
+
+ANOMALY_BREAKDOWN_SQL = f"""
+SELECT severity, anomaly_type, COUNT(*) AS count
+FROM traffic_anomalies
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY severity, anomaly_type ORDER BY count DESC, severity, anomaly_type
+"""
+
+TOP_SUBSCRIBERS_BY_BYTES_SQL = f"""
+SELECT subscriber, CAST(SUM(bytes) AS BIGINT) AS total_bytes
+FROM subscriber_stats
+WHERE timestamp > {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY subscriber ORDER BY total_bytes DESC, subscriber LIMIT 10
+"""
+
+CRITICAL_ANOMALIES_RECENT_SQL = f"""
+SELECT timestamp, detection_time, subscriber, second_party, anomaly_type, severity, anomaly_score,
+       current_value, baseline_value, description
+FROM traffic_anomalies
+WHERE severity = 'CRITICAL' AND detection_time > {_AS_OF} - INTERVAL 1 HOUR AND detection_time <= {_AS_OF}
+ORDER BY detection_time DESC, timestamp DESC, subscriber, second_party LIMIT 100
+"""
+
+COMMON_DESTINATIONS_SQL = f"""
+SELECT second_party, COUNT(*) AS connections, CAST(SUM(bytes) AS BIGINT) AS total_bytes
+FROM subscriber_stats
+WHERE timestamp > {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+GROUP BY second_party ORDER BY total_bytes DESC, second_party LIMIT 20
+"""
+
+TODAYS_SPIKES_SQL = f"""
+SELECT timestamp, detection_time, subscriber, second_party, anomaly_type, severity, anomaly_score,
+       current_value, baseline_value, description
+FROM traffic_anomalies
+WHERE anomaly_type = 'TRAFFIC_SPIKE' AND timestamp >= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND timestamp <= {_AS_OF}
+ORDER BY timestamp DESC
+"""
+
+DESTINATIONS_BY_PACKETS_SQL = f"""
+SELECT second_party, CAST(SUM(packets) AS BIGINT) AS packets, CAST(SUM(bytes) AS BIGINT) AS bytes
+FROM global_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+  AND (epoch_us(timestamp) - epoch_us(timestamp) % 30000000) % 600000000 = 0
+GROUP BY second_party ORDER BY packets DESC, second_party LIMIT 10
+"""
+
+TOTAL_USAGE_SQL = f"""
+SELECT CAST(SUM(bytes) AS BIGINT) AS total_bytes FROM subscriber_stats
+WHERE timestamp >= {_AS_OF} - INTERVAL 6 HOUR AND timestamp <= {_AS_OF}
+"""

@@ -164,3 +164,23 @@ def subscriber_bytes_leaderboard(stats: DataFrame, as_of=LEADERBOARD_AS_OF, hour
 def subscriber_bytes_leaderboard_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end from the topic: the ten subscribers that moved the most bytes in the last 24 hours."""
     return subscriber_bytes_leaderboard(subscriber_window_stats_query(spark, tables_dir))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---------------------------
+
+SUBSCRIBER_DIMENSION_SQL = """
+SELECT ip, arg_max(subscriber, entry_id) AS subscriber, arg_max(machine_id, entry_id) AS machine_id,
+       arg_max(mac, entry_id) AS mac
+FROM subscribers WHERE ip IS NOT NULL GROUP BY ip
+"""
+
+# Decimals are rendered half up from the shortest decimal form of the double.
+ALERT_FEED_SQL = """
+SELECT 'ANOMALY[' || severity || '] ' || anomaly_type || ': ' || subscriber || '->' || second_party || ' | '
+       || description || ' (score: '
+       || CAST(round(CAST(CAST(anomaly_score AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DECIMAL(38, 2))
+       || ', current: ' || CAST(current_value AS VARCHAR) || ', baseline: '
+       || CAST(round(CAST(CAST(baseline_value AS VARCHAR) AS DECIMAL(38, 18)), 1) AS DECIMAL(38, 1))
+       || ') - ' || CAST(epoch_ms(timestamp) AS VARCHAR) AS line
+FROM traffic_anomalies
+"""
