@@ -17,9 +17,21 @@ WHITE_SPACE_CLASS = (
 )
 
 
+# The same characters as a plain string, for character-set trimming.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space (see ``WHITE_SPACE_CLASS``)."""
-    return F.regexp_replace(col, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    """Remove leading and trailing white space (see ``WHITE_SPACE_CLASS``).
+
+    ``btrim`` with an explicit character set, which is several times cheaper
+    than a regular expression on long text.
+    """
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def fixed(col: Column, places: int) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.schemas import CORRUPT_FIELD, PACKET_COLUMNS, PACKET_MESSAGE_FIELDS, PACKET_MESSAGE_SCHEMA
+from tidepool.functions.json import with_parsed
 from tidepool.functions.text import strip_space
 
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
@@ -39,7 +40,7 @@ def parse_messages(topic: DataFrame) -> DataFrame:
     ``packet_rejects`` to split the two.
     """
     parsed = F.from_json(F.col("value"), PACKET_MESSAGE_SCHEMA, _JSON_OPTIONS)
-    df = topic.select("msg_offset", "arrival_ts", "value", parsed.alias("m"))
+    df = with_parsed(topic.select("msg_offset", "arrival_ts", "value"), parsed, "m")
     is_object = (
         F.col("m").isNotNull()
         & F.col(f"m.{CORRUPT_FIELD}").isNull()
