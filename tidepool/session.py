@@ -26,10 +26,35 @@ REQUIRED_SETTINGS = {
 
 
 def ensure_settings(spark: SparkSession) -> None:
-    """Apply the result-affecting SQL settings to ``spark``."""
+    """Apply the result-affecting SQL settings to ``spark`` and make the package importable by its workers."""
     for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to a local session's Python workers once per context.
+
+    Pandas UDFs and grouped maps refer to functions in this package, which the
+    worker processes must import. Cluster deployments install the package on
+    the executors (or pass it with ``--py-files``); a local session started
+    from any folder gets a zip of the package through ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="tidepool-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "tidepool"), "zip", os.path.dirname(package_dir),
+                                  os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
 
 
 def build_session(master: str = "local[*]", app_name: str = "tidepool", shuffle_partitions: int = 8,
