@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import anomalies, enrich, packets, windows
+from tidepool.operators import anomalies, enrich, packets, running, windows
 from tidepool.sources.tables import read_table
 
 LEADERBOARD_AS_OF = dt.datetime(2026, 3, 3, 12, 0, 0)
@@ -132,6 +132,17 @@ def zscore_anomalies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.zscore_anomalies(_baseline(spark, tables_dir))
 
 
+def running_subscriber_protocol_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per packet: running totals per (subscriber, protocol stack) under the simple attribution."""
+    attributed = enrich.subscriber_enrichment_simple(parsed_packets(spark, tables_dir), dimension(spark, tables_dir))
+    return running.running_subscriber_protocol(attributed)
+
+
+def running_global_protocol_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per packet: running totals per protocol stack over all subscribers."""
+    return running.running_global_protocol(parsed_packets(spark, tables_dir))
+
+
 def alert_feed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tagged one-line alert text of each stored anomaly."""
     return anomalies.alert_lines(read_table(spark, tables_dir, "traffic_anomalies"))
