@@ -15,15 +15,14 @@ global top-k is a ``row_number`` filter per request, which Spark evaluates
 with a per-partition group limit before its shuffle. Block and group sizes
 bound a task's memory whatever the table sizes.
 
-Approximate search is an inverted-file index: k-means centroids over the
-documents' unit vectors, each document filed under its nearest centroid, and
-each request probing only the centroid lists most similar to it.
+Approximate search is an inverted-file index per modality: k-means centroids
+over the documents' unit vectors, each document filed under its nearest
+centroid, and each request probing only the lists nearest to its vectors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.schemas import SEARCH_HIT_SCHEMA
 
 DEFAULT_K = 10
 SINGLE_WEIGHT = 0.7
@@ -195,6 +193,89 @@ def rank_candidates(candidates: DataFrame, total: int) -> DataFrame:
     )
 
 
+def _unit(col: str) -> F.Column:
+    """A vector column scaled to unit length (all zeros when it has no direction)."""
+    v = F.coalesce(F.col(col), F.array().cast("array<float>"))
+    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
+    return F.when(norm > 0, F.transform(v, lambda x: x.cast("double") / norm)).otherwise(
+        F.transform(v, lambda x: F.lit(0.0)))
+
+
+MAX_CLUSTERS = 4096
+CANDIDATE_FACTOR = 5
+
+
+def build_ivf(documents: DataFrame, column: str, n_lists: int, seed: int = 7):
+    """Cluster one vector column's unit vectors with k-means; returns (documents with ``cluster``, centres).
+
+    Documents without a direction for this column are left out of its lists.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    norm = F.aggregate(F.coalesce(F.col(column), F.array().cast("array<float>")), F.lit(0.0),
+                       lambda acc, x: acc + x.cast("double") * x.cast("double"))
+    usable = documents.where(norm > 0)
+    feats = usable.withColumn("_features", array_to_vector(_unit(column)))
+    model = KMeans(k=n_lists, seed=seed, maxIter=25, featuresCol="_features", predictionCol="cluster").fit(feats)
+    centres = np.asarray(model.clusterCenters(), dtype=np.float64)
+    norms = np.linalg.norm(centres, axis=1)
+    centres[norms > 0] /= norms[norms > 0][:, None]
+    return model.transform(feats).drop("_features"), centres
+
+
+def approximate_search(documents: DataFrame, requests: DataFrame, n_lists: int | None = None,
+                       probe_fraction: float = 0.34, min_probes: int = 3, seed: int = 7) -> DataFrame:
+    """Top-k hits from the inverted lists nearest to each request, one index per modality.
+
+    Each modality has its own k-means lists (about the square root of the index
+    size, at most ``MAX_CLUSTERS``). A request probes, for each vector it
+    supplies, that modality's ``probe_fraction`` nearest lists (at least
+    ``min_probes``); every document found is scored exactly on all supplied
+    modalities, so only documents filed under unprobed lists can be missed.
+    """
+    total = documents.count()
+    lists = n_lists or max(1, min(MAX_CLUSTERS, int(round(math.sqrt(total)))))
+    lists = max(1, min(lists, total))
+    plan = search_plan(requests).where(F.col("error").isNull()).drop("error", "kind")
+    largest_k = plan.agg(F.max("k")).first()[0] or DEFAULT_K
+    # enough lists that, on average, the examined documents number at least CANDIDATE_FACTOR * k
+    by_size = math.ceil(CANDIDATE_FACTOR * largest_k * lists / max(total, 1))
+    probes = min(lists, max(min_probes, int(math.ceil(probe_fraction * lists)), by_size))
+    fields = ["id", *HIT_FIELDS, "text_embedding", "audio_embedding"]
+    doc_cells, req_cells = [], []
+    for modality, doc_col, req_col in (("text", "text_embedding", "text_vector"),
+                                       ("audio", "audio_embedding", "audio_vector")):
+        clustered, centres = build_ivf(documents, doc_col, lists, seed)
+        doc_cells.append(clustered.select(F.lit(modality).alias("modality"), "cluster", *fields))
+        req_cells.append(_probe_lists(plan, req_col, centres, probes, modality))
+    docs = doc_cells[0].unionByName(doc_cells[1])
+    reqs = req_cells[0].unionByName(req_cells[1])
+
+    def cell(docs_pdf: pd.DataFrame, reqs_pdf: pd.DataFrame) -> pd.DataFrame:
+        return _score_cell(docs_pdf, reqs_pdf)
+
+    candidates = docs.groupBy("modality", "cluster").cogroup(reqs.groupBy("modality", "cluster")).applyInPandas(
+        cell, CANDIDATE_SCHEMA
+    )
+    return rank_candidates(candidates.dropDuplicates(["request_id", "id"]), total)
+
+
+def _probe_lists(plan: DataFrame, column: str, centres: np.ndarray, probes: int, modality: str) -> DataFrame:
+    """Requests that supply ``column``, one row per probed list of that modality."""
+    n_lists = centres.shape[0]
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def nearest(vectors: pd.Series) -> pd.Series:
+        q, ok = _unit_rows(list(vectors), centres.shape[1])
+        order = np.argsort(-(q @ centres.T), axis=1, kind="stable")[:, :min(probes, n_lists)]
+        return pd.Series([row.astype(np.int32).tolist() if good else [] for row, good in zip(order, ok)])
+
+    return plan.where(F.col(column).isNotNull()).select(
+        F.lit(modality).alias("modality"), F.explode(nearest(F.col(column))).alias("cluster"), *plan.columns
+    )
+
+
 def search_kind(documents: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
     """Exact hits for the requests of one kind."""
     return exact_search(documents, requests.where(F.col("kind") == kind))
