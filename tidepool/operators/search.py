@@ -5,15 +5,17 @@ modalities it supplies (text vector against ``text_embedding``, audio vector
 against ``audio_embedding``). A document whose cosine is undefined for a
 supplied modality (a zero vector) is never a hit. Ties are broken by id.
 
-Exact search is a block nested loop: documents are hashed into ``B`` blocks
+Exact search has two physical strategies. When the request set has a proven
+small bound (at most ``BROADCAST_REQUEST_LIMIT`` requests of two vectors
+each), it is broadcast and every document partition is scored where it lies
+with NumPy matrix products (``mapInPandas``): documents are never shuffled.
+Otherwise it is a block nested loop: documents are hashed into ``B`` blocks
 and requests into ``G`` groups; each document row is sent to every request
 group and each request to every document block, and each (block, group) cell
-is scored in one ``cogroup().applyInPandas`` task with NumPy matrix products.
-A cell emits at most ``k`` candidates per request, so no (request, document)
-pair ever becomes a row and nothing but two counts reaches the driver. The
-global top-k is a ``row_number`` filter per request, which Spark evaluates
-with a per-partition group limit before its shuffle. Block and group sizes
-bound a task's memory whatever the table sizes.
+is scored in one ``cogroup().applyInPandas`` task. Either way a task emits at
+most ``k`` candidates per request, so no (request, document) pair ever becomes
+a row. The global top-k is a ``row_number`` filter per request over those
+candidates. Block and group sizes bound a task's memory whatever the sizes.
 
 Approximate search is an inverted-file index per modality: k-means centroids
 over the documents' unit vectors, each document filed under its nearest
@@ -34,7 +36,8 @@ from pyspark.sql import types as T
 DEFAULT_K = 10
 SINGLE_WEIGHT = 0.7
 HYBRID_WEIGHT = 0.5
-DOCS_PER_BLOCK = 20_000
+DOCS_PER_BLOCK = 5_000
+BROADCAST_REQUEST_LIMIT = 10_000
 REQUESTS_PER_GROUP = 512
 SCORE_CHUNK = 4096
 TIE_DECIMALS = 12
@@ -157,14 +160,50 @@ def _cells(n: int, per: int) -> int:
     return max(1, math.ceil(n / per))
 
 
+def _top_k_per_request(cells: list[pd.DataFrame]) -> pd.DataFrame:
+    """Merge candidate lists of several document batches, keeping each request's best ``k``."""
+    merged = pd.concat(cells, ignore_index=True)
+    if merged.empty:
+        return merged
+    merged = merged.sort_values(["request_id", "score", "id"], ascending=[True, False, True], kind="stable")
+    rank = merged.groupby("request_id").cumcount()
+    return merged[rank < merged["k"]]
+
+
+def _broadcast_search(documents: DataFrame, plan: DataFrame, total: int) -> DataFrame:
+    """Score every document partition in place against a broadcast copy of the (bounded) requests."""
+    spark = documents.sparkSession
+    requests_pdf = plan.toPandas()
+    shared = spark.sparkContext.broadcast(requests_pdf)
+    docs = documents.select("id", *HIT_FIELDS, "text_embedding", "audio_embedding")
+
+    def score_partition(batches):
+        reqs = shared.value
+        cells = [_score_cell(batch, reqs) for batch in batches]
+        if cells:
+            yield _top_k_per_request(cells)
+
+    return rank_candidates(docs.mapInPandas(score_partition, CANDIDATE_SCHEMA), total)
+
+
 def exact_search(documents: DataFrame, requests: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
-                 requests_per_group: int = REQUESTS_PER_GROUP) -> DataFrame:
-    """Exact top-k hits for every answerable request (columns of ``SEARCH_HIT_SCHEMA``)."""
+                 requests_per_group: int = REQUESTS_PER_GROUP,
+                 broadcast_requests: int = BROADCAST_REQUEST_LIMIT) -> DataFrame:
+    """Exact top-k hits for every answerable request (columns of ``SEARCH_HIT_SCHEMA``).
+
+    Up to ``broadcast_requests`` requests (a proven size bound: each is at most
+    two vectors) are broadcast and every document partition is scored where it
+    lies, so documents are never shuffled. Larger request sets use the block
+    nested loop, whose memory per task is bounded by the block sizes.
+    """
     plan = search_plan(requests).where(F.col("error").isNull()).drop("error", "kind")
-    docs = documents.select("id", *HIT_FIELDS, "text_embedding", "audio_embedding")
     total = documents.count()
+    n_requests = plan.count()
+    if n_requests <= broadcast_requests:
+        return _broadcast_search(documents, plan, total)
+    docs = documents.select("id", *HIT_FIELDS, "text_embedding", "audio_embedding")
     blocks = _cells(total, docs_per_block)
-    groups = _cells(plan.count(), requests_per_group)
+    groups = _cells(n_requests, requests_per_group)
     doc_cells = docs.select(
         F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"), "*",
