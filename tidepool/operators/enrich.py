@@ -46,18 +46,20 @@ def subscriber_dimension(entries: DataFrame) -> DataFrame:
 
 
 def _lookup(packets: DataFrame, dimension: DataFrame) -> DataFrame:
-    dim = bounded_broadcast(dimension.select("ip", "subscriber", "machine_id", "mac"))
-    src = dim.select(
-        F.col("ip").alias("_s_ip"), F.col("subscriber").alias("_s_name"),
-        F.col("machine_id").alias("_s_machine"), F.col("mac").alias("_s_mac"), F.lit(True).alias("_s_hit"),
-    )
-    dst = dim.select(
-        F.col("ip").alias("_d_ip"), F.col("subscriber").alias("_d_name"),
-        F.col("machine_id").alias("_d_machine"), F.col("mac").alias("_d_mac"), F.lit(True).alias("_d_hit"),
+    """Packets with the dimension row of each end (``_s_*`` source, ``_d_*`` destination).
+
+    Both lookups join the same broadcast relation under two aliases, so Spark
+    builds and ships the dimension once and reuses the exchange.
+    """
+    dim = bounded_broadcast(dimension.select("ip", "subscriber", "machine_id", "mac", F.lit(True).alias("hit")))
+    joined = (
+        packets.join(dim.alias("_s"), F.col("source_ip") == F.col("_s.ip"), "left")
+        .join(dim.alias("_d"), F.col("dest_ip") == F.col("_d.ip"), "left")
     )
-    return (
-        packets.join(src, packets["source_ip"] == src["_s_ip"], "left")
-        .join(dst, F.col("dest_ip") == dst["_d_ip"], "left")
+    fields = {"ip": "ip", "name": "subscriber", "machine": "machine_id", "mac": "mac", "hit": "hit"}
+    return joined.select(
+        *[packets[c] for c in packets.columns],
+        *[F.col(f"_{side}.{column}").alias(f"_{side}_{name}") for side in ("s", "d") for name, column in fields.items()],
     )
 
 

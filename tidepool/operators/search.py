@@ -241,10 +241,11 @@ def _unit(col: str) -> F.Column:
 
 
 MAX_CLUSTERS = 4096
+TRAIN_PER_LIST = 64
 CANDIDATE_FACTOR = 5
 
 
-def build_ivf(documents: DataFrame, column: str, n_lists: int, seed: int = 7):
+def build_ivf(documents: DataFrame, column: str, n_lists: int, total: int, seed: int = 7):
     """Cluster one vector column's unit vectors with k-means; returns (documents with ``cluster``, centres).
 
     Documents without a direction for this column are left out of its lists.
@@ -256,7 +257,10 @@ def build_ivf(documents: DataFrame, column: str, n_lists: int, seed: int = 7):
                        lambda acc, x: acc + x.cast("double") * x.cast("double"))
     usable = documents.where(norm > 0)
     feats = usable.withColumn("_features", array_to_vector(_unit(column)))
-    model = KMeans(k=n_lists, seed=seed, maxIter=25, featuresCol="_features", predictionCol="cluster").fit(feats)
+    # centroids are trained on a sample of about TRAIN_PER_LIST documents per list; all documents are then filed
+    fraction = min(1.0, TRAIN_PER_LIST * n_lists / max(total, 1))
+    training = feats if fraction >= 1.0 else feats.sample(fraction=fraction, seed=seed)
+    model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="_features", predictionCol="cluster").fit(training)
     centres = np.asarray(model.clusterCenters(), dtype=np.float64)
     norms = np.linalg.norm(centres, axis=1)
     centres[norms > 0] /= norms[norms > 0][:, None]
@@ -285,7 +289,7 @@ def approximate_search(documents: DataFrame, requests: DataFrame, n_lists: int |
     doc_cells, req_cells = [], []
     for modality, doc_col, req_col in (("text", "text_embedding", "text_vector"),
                                        ("audio", "audio_embedding", "audio_vector")):
-        clustered, centres = build_ivf(documents, doc_col, lists, seed)
+        clustered, centres = build_ivf(documents, doc_col, lists, total, seed)
         doc_cells.append(clustered.select(F.lit(modality).alias("modality"), "cluster", *fields))
         req_cells.append(_probe_lists(plan, req_col, centres, probes, modality))
     docs = doc_cells[0].unionByName(doc_cells[1])
