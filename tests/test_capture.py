@@ -104,3 +104,20 @@ def test_ingest_counts(spark, folder):
         sent = sum(1 for m in messages if m.node == node)
         assert (counts[node].lines_read, counts[node].packets_forwarded, counts[node].skipped) == (read, sent,
                                                                                                     read - sent)
+
+
+def test_capture_files_to_published_messages(spark, tmp_path):
+    from tidepool.sources.capture_files import publish_messages, read_capture_files
+
+    # made-up capture output of two nodes
+    for node in ("cap-a", "cap-b"):
+        (tmp_path / "raw" / node).mkdir(parents=True)
+        (tmp_path / "raw" / node / "out.json").write_text(
+            "Capturing on 'wlan0'\n" + json.dumps({"index": {}}) + "\n"
+            + _packet_line({"frame": {"frame_frame_len": "60"}, "ip": IP}) + "\n")
+    lines = read_capture_files(spark, str(tmp_path / "raw"))
+    assert sorted(r.node for r in lines.collect()) == ["cap-a"] * 3 + ["cap-b"] * 3
+    cache = spark.createDataFrame([("198.18.0.1", "host.example")], "ip string, hostname string")
+    publish_messages(capture.produce_messages(lines, cache), folder=str(tmp_path / "topic"))
+    values = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "topic")).collect()]
+    assert len(values) == 2 and all(v["destHostname"] == "host.example" and v["frameLen"] == 60 for v in values)
