@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import data_dir, duckdb_rows, rows_of, same_rows
+from tidepool.plans import monitoring as mp
 from tidepool.plans import reports as rp
 from tidepool.plans import traffic as tp
 
@@ -29,6 +30,7 @@ CASES = [
     (rp.total_usage_query, rp.TOTAL_USAGE_SQL, True),
     (tp.subscriber_dimension_query, tp.SUBSCRIBER_DIMENSION_SQL, False),
     (tp.alert_feed_query, tp.ALERT_FEED_SQL, False),
+    (mp.insert_lag_report_query, mp.INSERT_LAG_REPORT_SQL, True),
 ]
 
 
@@ -41,6 +43,16 @@ def test_query_matches_reference_sql(spark, folder, query, sql, ordered):
     assert same_rows(got, want, ordered), (got[:5], want[:5])
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_quarantine_summary_counts_every_reject(spark, folder):
+    from tidepool.operators import packets
+
+    tables = data_dir(folder)
+    topic = spark.read.parquet(f"{tables}/packet_messages.parquet")
+    summary = mp.quarantine_summary_query(spark, tables).agg({"messages": "sum"}).first()[0]
+    assert summary == packets.packet_rejects(topic).count()
+
+
 def test_todays_spikes_order(spark):
     rows = rows_of(rp.todays_spikes_query(spark, data_dir("sf0.01")))
     stamps = [r[0] for r in rows]
