@@ -106,6 +106,36 @@ def test_ingest_counts(spark, folder):
                                                                                                     read - sent)
 
 
+def test_extend_host_cache(spark):
+    cache = spark.createDataFrame([("1.1.1.1", "one.example")], "ip string, hostname string")
+    flat = _flat(spark, [("3.3.3.3", "4.4.4.4", "3.3.3.3", "4.4.4.4"), ("3.3.3.3", "1.1.1.1", "3.3.3.3", "1.1.1.1")])
+    unresolved = capture.unresolved_hosts(flat, cache)
+
+    def factory():
+        names = {"3.3.3.3": "three.example"}  # made-up lookup results for the test
+        return lambda ips: [names.get(ip) for ip in ips]
+
+    got = {r.ip: r.hostname for r in capture.extend_host_cache(unresolved, factory).collect()}
+    assert got == {"3.3.3.3": "three.example", "4.4.4.4": "4.4.4.4"}
+    assert {r.ip: r.hostname for r in capture.extend_host_cache(unresolved).collect()} == {
+        "3.3.3.3": "3.3.3.3", "4.4.4.4": "4.4.4.4"}
+
+
+def test_subscriber_file(spark, tmp_path):
+    from tidepool.operators.enrich import subscriber_dimension
+    from tidepool.sources.subscriber_file import read_subscriber_file
+
+    # made-up subscriber map with a repeated key
+    (tmp_path / "subscribers.json").write_text(
+        '{"10.0.0.2": {"subscriber": "tv", "machineId": "m1", "mac": "02:00:00:00:00:02"},\n'
+        ' "10.0.0.3": {"subscriber": "pc", "mac": "02:00:00:00:00:03"},\n'
+        ' "10.0.0.2": {"subscriber": "tv2", "machineId": null, "mac": "02:00:00:00:00:04"}}')
+    rows = read_subscriber_file(spark, str(tmp_path / "subscribers.json"))
+    dim = {r.ip: (r.subscriber, r.machine_id, r.mac) for r in subscriber_dimension(rows).collect()}
+    assert dim == {"10.0.0.2": ("tv2", None, "02:00:00:00:00:04"), "10.0.0.3": ("pc", None, "02:00:00:00:00:03")}
+    assert read_subscriber_file(spark, str(tmp_path / "missing.json")).count() == 0
+
+
 def test_capture_files_to_published_messages(spark, tmp_path):
     from tidepool.sources.capture_files import publish_messages, read_capture_files
 
