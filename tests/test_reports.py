@@ -73,8 +73,6 @@ def test_dashboard_sections(spark):
 
 
 def test_readable_bytes(spark):
-    from pyspark.sql import functions as F
-
     from tidepool.functions.text import readable_bytes
 
     values = [0, 1, 1023, 1024, 1536, 1048575, 1048576, 5 * 1024 ** 3 + 1, 3 * 1024 ** 4, 2000 * 1024 ** 4, None]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -148,4 +147,3 @@ def test_reports_prune_dates_on_stored_tables(spark, tmp_path, table):
     stored = spark.read.parquet(os.path.join(out_dir, table))
     plan = reports.subscriber_summary(stored, as_of="2026-03-03 12:00:00")._jdf.queryExecution().executedPlan()
     assert "PartitionFilters: [isnotnull(date" in plan.toString()
-    assert pa is not None

@@ -44,7 +44,10 @@ def ship_package(spark: SparkSession) -> None:
     the executors (or pass it with ``--py-files``); a local session started
     from any folder gets a zip of the package through ``addPyFile``.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context to ship through
+        return
     if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
     import shutil
