@@ -126,14 +126,23 @@ def test_batch_load_is_idempotent(spark, tmp_path):
     first = tl.traffic_batch_load(spark, topic, subscribers, out_dir)
     second = tl.traffic_batch_load(spark, topic, subscribers, out_dir)
     assert first == second
+    from pyspark.sql import functions as F
+
     stored = spark.read.parquet(os.path.join(out_dir, "subscriber_stats"))
-    minute = tp.subscriber_window_stats_query(spark, source)
-    assert stored.count() == minute.count()
     assert {"load_id", "date"} <= set(stored.columns)
-    anomalies_stored = sinks.read_load(spark, out_dir, "traffic_anomalies", first)
-    assert anomalies_stored.count() == anomalies.detect_anomalies(minute).count()
-    assert spark.read.parquet(os.path.join(out_dir, "global_stats")).count() == tp.global_window_stats_query(
-        spark, source).count()
+    minute = tp.subscriber_window_stats_query(spark, source)
+    want = minute.select(F.col("window_end").alias("timestamp"), "subscriber", "second_party", "bytes",
+                         F.date_trunc("second", "last_seen").alias("last_seen"))
+    got = sinks.read_load(spark, out_dir, "subscriber_stats", first)
+    assert _rows(got, got.columns) == _rows(want, want.columns)
+    sliding = tp.global_window_stats_query(spark, source)
+    want = sliding.select(F.col("window_end").alias("timestamp"), "second_party", "packets", "bytes",
+                          F.date_trunc("second", "last_seen").alias("last_seen"))
+    got = sinks.read_load(spark, out_dir, "global_stats", first)
+    assert _rows(got, got.columns) == _rows(want, want.columns)
+    found = anomalies.detect_anomalies(minute)
+    got = sinks.read_load(spark, out_dir, "traffic_anomalies", first)
+    assert _rows(got, got.columns) == _rows(found, found.columns)
 
 
 @pytest.mark.parametrize("table", ["subscriber_stats"])

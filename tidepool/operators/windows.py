@@ -47,13 +47,35 @@ def subscriber_window_stats(enriched: DataFrame, time_col: str = "arrival_ts") -
 
 def global_window_stats(enriched: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
     """One row per (window_end, second_party) of the 600 s / 30 s sliding windows."""
-    panes = enriched.groupBy(
-        window_end(F.col(time_col), PANE).alias("pane_end"), "second_party"
-    ).agg(
+    return sliding_stats_from_panes(pane_stats(enriched, ["second_party"], time_col))
+
+
+def pane_stats(enriched: DataFrame, keys: list[str], time_col: str = "arrival_ts") -> DataFrame:
+    """30 s pane totals per ``keys``: ``pane_end``, keys, packets, bytes, last_seen.
+
+    Panes are the common grain of the one-minute windows (two panes each) and
+    the sliding windows (twenty panes each), so one pass over packets feeds both.
+    """
+    return enriched.groupBy(window_end(F.col(time_col), PANE).alias("pane_end"), *keys).agg(
         F.count(F.lit(1)).alias("packets"),
         F.sum(F.coalesce(F.col("frame_len").cast("long"), F.lit(0))).alias("bytes"),
         F.max("packet_time").alias("last_seen"),
     )
+
+
+def minute_stats_from_panes(panes: DataFrame) -> DataFrame:
+    """One-minute windows per (subscriber, second party) from their two 30 s panes."""
+    micros = F.unix_micros("pane_end")
+    minute_end = F.timestamp_micros(micros + F.pmod(-micros, F.lit(MINUTE * 1_000_000)))
+    return (
+        panes.groupBy(minute_end.alias("window_end"), "subscriber", "second_party")
+        .agg(F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"), F.max("last_seen").alias("last_seen"))
+        .select("window_end", "subscriber", "second_party", "packets", "bytes", "last_seen")
+    )
+
+
+def sliding_stats_from_panes(panes: DataFrame) -> DataFrame:
+    """600 s windows sliding by 30 s per second party from 30 s pane totals (any finer keys are summed away)."""
     per_window = SLIDING_LENGTH // PANE
     # A pane ending at p lies in the windows ending at p, p + 30 s, ..., p + 570 s.
     shifted = panes.select(

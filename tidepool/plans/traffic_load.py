@@ -2,11 +2,13 @@
 
 One load parses the topic once. Parsed, attributed packets (a narrow row per
 packet) and rejected messages are staged together as one Parquet table in the
-shared work folder, which cuts the lineage: the three consumers (minute
-statistics, sliding-window statistics, quarantine) read the staged rows and a
-lost executor recomputes from the stage, not from the raw topic. The minute
-statistics are staged too, because both the stored statistics and the anomaly
-detector read them.
+shared work folder, which cuts the lineage: a lost executor recomputes from
+the stage, not from the raw topic. The staged packets are then read once, into
+30 s pane totals per (subscriber, second party) - the only packet-level
+shuffle, with map-side partial aggregation - and both the one-minute and the
+sliding-window statistics are derived from that much smaller pane table. The
+minute statistics are staged too, because both the stored statistics and the
+anomaly detector read them.
 
 Stored tables are written per load with dynamic partition overwrite
 (``tidepool.sources.sinks``), so running the same load twice leaves one copy.
@@ -72,7 +74,11 @@ def traffic_batch_load(spark: SparkSession, topic: DataFrame, subscribers: DataF
     if known_only:
         good = enrich.known_subscriber_traffic(good)
 
-    windows.subscriber_window_stats(good).write.mode("overwrite").parquet(os.path.join(stage, "minute_stats"))
+    # one pass over the packets: 30 s panes per (subscriber, second party) feed both window tables
+    windows.pane_stats(good, ["subscriber", "second_party"]).write.mode("overwrite").parquet(
+        os.path.join(stage, "panes"))
+    panes = spark.read.parquet(os.path.join(stage, "panes"))
+    windows.minute_stats_from_panes(panes).write.mode("overwrite").parquet(os.path.join(stage, "minute_stats"))
     minute = spark.read.parquet(os.path.join(stage, "minute_stats"))
 
     sinks.write_load(
@@ -81,7 +87,7 @@ def traffic_batch_load(spark: SparkSession, topic: DataFrame, subscribers: DataF
         out_dir, "subscriber_stats", load_id,
     )
     sinks.write_load(
-        windows.global_window_stats(good).select(
+        windows.sliding_stats_from_panes(panes).select(
             F.col("window_end").alias("timestamp"), "second_party", "packets", "bytes",
             F.date_trunc("second", "last_seen").alias("last_seen"),
         ),
