@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import anomalies, enrich, packets, running, windows
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread_over_cores
 
 LEADERBOARD_AS_OF = dt.datetime(2026, 3, 3, 12, 0, 0)
 
 
 def topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "packet_messages").select("msg_offset", "arrival_ts", "value")
+    return spread_over_cores(
+        read_table(spark, tables_dir, "packet_messages").select("msg_offset", "arrival_ts", "value"))
 
 
 def parsed_packets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import anomalies, enrich, packets, windows
 from tidepool.session import fresh_folder
 from tidepool.sources import sinks
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread_over_cores
 
 STAGED_COLUMNS = ["msg_offset", "arrival_ts", "packet_time", "frame_len", "protocols", "subscriber", "second_party"]
 
@@ -107,6 +107,7 @@ def traffic_batch_load(spark: SparkSession, topic: DataFrame, subscribers: DataF
 def traffic_batch_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole topic into a fresh set of stored tables; returns the subscriber statistics appended."""
     out_dir = fresh_folder(spark, "stored-tables")
-    topic = read_table(spark, tables_dir, "packet_messages").select("msg_offset", "arrival_ts", "value")
+    topic = spread_over_cores(
+        read_table(spark, tables_dir, "packet_messages").select("msg_offset", "arrival_ts", "value"))
     load_id = traffic_batch_load(spark, topic, read_table(spark, tables_dir, "subscribers"), out_dir)
     return sinks.read_load(spark, out_dir, "subscriber_stats", load_id)
