@@ -81,7 +81,7 @@ def sliding_stats_from_panes(panes: DataFrame) -> DataFrame:
     shifted = panes.select(
         F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("k"), "*"
     ).select(
-        (F.col("pane_end") + F.make_dt_interval(secs=F.col("k") * PANE)).alias("window_end"),
+        F.timestamp_micros(F.unix_micros("pane_end") + F.col("k") * F.lit(PANE * 1_000_000)).alias("window_end"),
         "second_party", "packets", "bytes", "last_seen",
     )
     return shifted.groupBy("window_end", "second_party").agg(
