@@ -47,24 +47,29 @@ def test_traffic_streams_equal_batch_across_restart(spark, tmp_path):
 
     def run_available():
         topic = file_topic_stream(spark, inbox, max_files_per_trigger=1).select("msg_offset", "arrival_ts", "value")
-        for q in (st.start_minute_stats(spark, topic, dimension, out_dir),
-                  st.start_global_stats(spark, topic, dimension, out_dir),
-                  st.start_quarantine(spark, topic, out_dir)):
+        st.start_ingest(spark, topic, dimension, out_dir).awaitTermination()
+        staged_stream = st.packet_stream(spark, out_dir)
+        for q in (st.start_minute_stats(spark, staged_stream, out_dir),
+                  st.start_global_stats(spark, staged_stream, out_dir)):
             q.awaitTermination()
         st.start_anomalies(spark, out_dir, max_files_per_trigger=1).awaitTermination()
 
-    for path in files[:3]:
+    for path in files[:2]:
         os.link(path, os.path.join(inbox, os.path.basename(path)))
     run_available()
-    for path in files[3:]:
+    for path in files[2:4]:
+        os.link(path, os.path.join(inbox, os.path.basename(path)))
+    run_available()
+    for path in files[4:]:
         os.link(path, os.path.join(inbox, os.path.basename(path)))
     run_available()
     run_available()
-    batch_topic = spark.read.parquet(inbox).select("msg_offset", "arrival_ts", "value")
-    st.drain_minute_stats(spark, batch_topic, dimension, out_dir)
-    st.drain_global_stats(spark, batch_topic, dimension, out_dir)
-    st.drain_minute_stats(spark, batch_topic, dimension, out_dir)
+    packets = st.staged_packets(spark, out_dir)
+    st.drain_minute_stats(spark, packets, out_dir)
+    st.drain_global_stats(spark, packets, out_dir)
+    st.drain_minute_stats(spark, packets, out_dir)
     st.start_anomalies(spark, out_dir).awaitTermination()
+    assert st.staged_packets(spark, out_dir).count() == tp.parsed_packets(spark, source).count()
 
     minute = tp.subscriber_window_stats_query(spark, source)
     assert _rows(st.read_output(spark, out_dir, st.MINUTE_TABLE), minute.columns) == _rows(minute, minute.columns)
@@ -75,7 +80,7 @@ def test_traffic_streams_equal_batch_across_restart(spark, tmp_path):
     assert _rows(st.read_output(spark, out_dir, "traffic_anomalies"), found.columns) == _rows(found, found.columns)
     alerts = st.read_output(spark, out_dir, "alert_feed").count()
     assert alerts == found.count()
-    rejects = st.read_output(spark, out_dir, "quarantine").count()
+    rejects = st.read_quarantine(spark, out_dir).count()
     assert rejects == spark.read.parquet(f"{source}/packet_messages.parquet").count() - tp.parsed_packets(
         spark, source).count()
 
