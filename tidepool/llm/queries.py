@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import decontaminate, license_scan, quality, secret_scan, source_mix, toxicity, url_filter
+from tidepool.llm import decontaminate, license_scan, near_duplicates, quality, secret_scan, source_mix, toxicity, url_filter
 from tidepool.session import ensure_settings
 
 
@@ -49,3 +49,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in passages of the benchmark, and of which items."""
     return decontaminate.find_benchmark_text(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicates.link_documents(table(spark, folder, "documents"))

@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 2_000_000
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(BASE, -1, 1 << 64)
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _byte_codes() -> np.ndarray:
-    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+    codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
     codes[65:91] = codes[97:123]  # A-Z count as a-z
     return codes
 
@@ -82,7 +82,7 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Word
     closes[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(opens)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(CODES[data] * powers(_BASE, len(data))[:len(data)], out=sums[1:])
+    np.cumsum(CODES[data] * powers(BASE, len(data))[:len(data)], out=sums[1:])
     return Words(data, offsets, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets), sums)
 
 
@@ -107,7 +107,7 @@ def runs(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray
     n = np.where(counts >= length, counts - length + 1, np.minimum(counts, 1))
     begin = np.concatenate([[0], np.cumsum(n)])
     at = np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], n)
-    factor = powers(_BASE, len(hashes))
+    factor = powers(BASE, len(hashes))
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * factor[:len(hashes)], out=sums[1:])
     until = np.minimum(at + length, np.repeat(first[1:], n))
