@@ -3,8 +3,8 @@
 Texts with equal shingle sets are one to begin with. A text whose partner must
 share three quarters of its shingles needs three quarters of them to stand in
 other texts at all; counting that for every text, exactly, leaves only those
-near copies among which a search can find something. Texts that share one of
-their rarest shingles are then brought together and searched by T-occurrence:
+near copies among which a search can find something. Those that share one of the
+first shingles of their ordered sets are then brought together and searched by T-occurrence:
 each text's short inverted lists are merged, the long ones only probed for
 candidates that can still reach the required overlap (DivideSkip). Texts already
 linked to a component are taken out of the lists, so a group of thousands of near copies
@@ -195,20 +195,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for rows, data, offsets in words.pieces(batch["text"]):
             shingles, begins, digest, _ = shingle_sets(data, offsets)
             for i in np.flatnonzero(digest.view(np.int64) == wanted[rows]):  # another text may have the same id
-                yield pa.RecordBatch.from_arrays([pa.array([wanted[rows][i]]), pa.array([shingles[begins[i]:begins[i + 1]].view(np.int64)], pa.list_(pa.int64()))],
+                yield pa.RecordBatch.from_arrays([pa.array([wanted[rows][i]]), pa.array([np.sort(shingles[begins[i]:begins[i + 1]]).view(np.int64)], pa.list_(pa.int64()))],
                                                  names=["digest", "shingles"])
 
     found = texts.join(near.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of"))).select("text", "digest")
     found = kept(found.mapInArrow(words.batched(sets), "digest long, shingles array<long>").dropDuplicates(["digest"]))
 
-    # two linked texts share one of the rarest shingles of each, whatever the order that ranks them
-    occurrences = found.select("digest", F.explode("shingles").alias("shingle"))
-    frequent = occurrences.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"))
-    rank = F.row_number().over(Window.partitionBy("digest").orderBy("texts", "shingle"))
-    size = F.count(F.lit(1)).over(Window.partitionBy("digest"))
-    rarest = occurrences.join(frequent, "shingle").withColumn("rank", rank).withColumn("size", size).where(
-        F.col("rank") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
-    edges = rarest.select(F.col("digest").alias("a"), F.min("digest").over(Window.partitionBy("shingle")).alias("b"))
+    # of two linked texts' sets in order, the first quarters (and one more) have a shingle in common
+    first = F.slice("shingles", 1, (F.size("shingles") - F.ceil(F.size("shingles") * percent / 100) + 1).cast("int"))
+    edges = found.select(F.col("digest").alias("a"), F.explode(first).alias("shingle")).select(
+        "a", F.min("a").over(Window.partitionBy("shingle")).alias("b"))
     near_by = connected_components(edges)
 
     # a neighbourhood that is too large for one task is cut into blocks, and each pair of blocks is a task
