@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import decontaminate, license_scan, near_duplicates, quality, secret_scan, source_mix, toxicity, url_filter
+from tidepool.llm import decontaminate, license_scan, near_duplicates, nearest, quality, secret_scan, source_mix, toxicity, url_filter
 from tidepool.session import ensure_settings
 
 
@@ -54,3 +54,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicates.link_documents(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest.find_nearest(table(spark, folder, "embeddings"))

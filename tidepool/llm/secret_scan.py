@@ -90,3 +90,25 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 F.count(F.when(F.col("rank") == -1, 1)).alias("copies"))
             .select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
             .select(F.col("id").alias(id_col), *(f"n_{kind[0]}" for kind in BASE_KINDS), "base_sha256", "spans", "n_live", "n_examples"))
+
+
+def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with every span of ``found`` (from ``find_secrets``) replaced by ``mask``; all columns and rows stay.
+
+    Spans may overlap: each stretch they cover is replaced once. Spans belong to
+    an id, so an id's rows are taken to have one text. A length column isn't
+    touched.
+    """
+    spans = found.where("spans != ''").groupBy(F.col(id_col).alias("_id")).agg(F.min("spans").alias("_spans"))
+    parts = F.transform(F.split("_spans", ","), lambda s: F.split(s, ":"))
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+    def step(done, part):
+        start, end = part[1].cast("int"), part[2].cast("int")
+        clear = F.substring(text_col, done["at"] + 1, F.greatest(start - done["at"], F.lit(0)))
+        hidden = F.when(start >= done["at"], F.lit(mask)).otherwise("")
+        return F.struct(F.greatest(done["at"], end).alias("at"), F.concat(done["text"], clear, hidden).alias("text"))
+
+    masked = F.aggregate(parts, begin, step, lambda done: F.concat(done["text"], F.substring(text_col, done["at"] + 1, F.length(text_col))))
+    joined = docs.join(spans, F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    return joined.withColumn(text_col, F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col(text_col))).select(*docs.columns)
