@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm import decontaminate, license_scan, near_duplicates, nearest, quality, secret_scan, source_mix, toxicity, url_filter
+from tidepool.llm import (
+    context_mixing,
+    decontaminate,
+    license_scan,
+    near_duplicates,
+    nearest,
+    quality,
+    secret_scan,
+    source_mix,
+    toxicity,
+    url_filter,
+)
 from tidepool.session import ensure_settings
 
 
@@ -59,3 +70,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     return nearest.find_nearest(table(spark, folder, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a language model learnt from most documents finds each text."""
+    return context_mixing.score_documents(table(spark, folder, "documents"))

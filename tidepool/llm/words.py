@@ -16,7 +16,7 @@ import pyarrow as pa
 
 PIECE_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(BASE, -1, 1 << 64)
+INVERSE = pow(BASE, -1, 1 << 64)
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -63,7 +63,7 @@ class Words(NamedTuple):
     def hashes(self, longest: int | None = None) -> np.ndarray:
         """A hash of each word, or of its first ``longest`` bytes."""
         ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
-        return mix((self.sums[ends] - self.sums[self.starts]) * powers(_INVERSE, len(self.data))[self.starts])
+        return mix((self.sums[ends] - self.sums[self.starts]) * powers(INVERSE, len(self.data))[self.starts])
 
     @property
     def text(self) -> np.ndarray:
@@ -111,7 +111,7 @@ def runs(hashes: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * factor[:len(hashes)], out=sums[1:])
     until = np.minimum(at + length, np.repeat(first[1:], n))
-    return mix((sums[until] - sums[at]) * powers(_INVERSE, len(hashes))[at] + (until - at).astype(np.uint64)), begin
+    return mix((sums[until] - sums[at]) * powers(INVERSE, len(hashes))[at] + (until - at).astype(np.uint64)), begin
 
 
 def batched(operate):
