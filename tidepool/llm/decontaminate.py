@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tidepool.llm import words
 from tidepool.llm.common import kept
 
-SEGMENT_BYTES = 8_000_000
+SEGMENT_BYTES = 3_000_000
 FOUND = "found array<struct<start:int,size:int,exact:boolean,item:string>>"
 FOUND_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("size", pa.int32()), ("exact", pa.bool_()), ("item", pa.string())]))
 POSTINGS = ["terms", "lengths", "positions"]

@@ -26,7 +26,7 @@ from tidepool.llm.graph import connected_components
 
 SHINGLE = 5
 #: Shingles that one search task holds at most; larger neighbourhoods are searched in pairs of blocks.
-TASK_SHINGLES = 8_000_000
+TASK_SHINGLES = 3_000_000
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,6 +45,17 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return shingles, begins, digest, order
 
 
+def pack(shingles: np.ndarray) -> np.ndarray:
+    """The upper six bytes of each hash. Two that then look alike let a text be searched in vain, never be missed."""
+    return np.ascontiguousarray((shingles >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6])
+
+
+def unpack(blob: bytes) -> np.ndarray:
+    whole = np.zeros((len(blob) // 6, 8), np.uint8)
+    whole[:, :6] = np.frombuffer(blob, np.uint8).reshape(-1, 6)
+    return whole.view(np.uint64).ravel()
+
+
 def count_shared(docs: DataFrame) -> DataFrame:
     """id, digest and n_shingles of each text, and how many of its shingles another text has too.
 
@@ -63,7 +74,7 @@ def count_shared(docs: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in words.pieces(batch["text"], 8_000_000):
+            for rows, data, offsets in words.pieces(batch["text"]):
                 shingles, begins, digest, order = shingle_sets(data, offsets)
                 ids, n = batch["id"].slice(rows.start, rows.stop - rows.start), np.diff(begins)
                 # the same input makes the same pieces, so a repeated task sends the same
@@ -90,11 +101,11 @@ def count_shared(docs: DataFrame) -> DataFrame:
                 for p in range(ranges):
                     at = by_part[bounds[p]:bounds[p + 1]]
                     if len(at):
-                        yield row(piece, p, None, holders, np.bincount(owner[at], minlength=len(holders)).astype(np.int32), alone[at])
+                        yield row(piece, p, None, holders, np.bincount(owner[at], minlength=len(holders)).astype(np.int32), pack(alone[at]))
 
     def compare(table: pa.Table) -> pa.Table:
         pieces = table["piece"].to_pylist()
-        blobs = [(n, np.frombuffer(d.as_py(), np.uint64), s.as_py(), np.frombuffer(x.as_py(), np.uint64))
+        blobs = [(n, np.frombuffer(d.as_py(), np.uint64), s.as_py(), unpack(x.as_py()))
                  for n, (i, d, s, x) in enumerate(zip(table["ids"], table["digests"], table["sizes"], table["shingles"], strict=True)) if not i.is_valid]
         answers = [table.filter(table["ids"].is_valid())]
         if blobs:
@@ -135,10 +146,12 @@ def count_shared(docs: DataFrame) -> DataFrame:
 def linked(shingles: np.ndarray, begins: np.ndarray, percent: int) -> np.ndarray:
     """For each of some texts the first text of its component: a search from text to text among those not yet found."""
     n, root = np.diff(begins), np.full(len(begins) - 1, -1)
-    text = np.repeat(np.arange(len(n)), n)
-    names, number = np.unique(shingles, return_inverse=True)
-    order = np.argsort(number, kind="stable")
-    holders, lists = text[order], np.searchsorted(number[order], np.arange(len(names) + 1))
+    order = np.argsort(shingles, kind="stable")
+    starts = np.concatenate([[True], np.diff(shingles[order]) != 0])[:len(order)]
+    number = np.empty(len(order), np.int32)
+    number[order] = np.cumsum(starts) - 1
+    holders, lists = np.repeat(np.arange(len(n), dtype=np.int32), n)[order], np.append(np.flatnonzero(starts), len(order))
+    del order, starts
     left = len(n)
     listed = left
     for seed in range(len(n)):
@@ -222,7 +235,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         root = linked(sets.flatten().to_numpy(zero_copy_only=False), begins, percent)
         return pa.table({"a": digest, "b": digest[root]})
 
-    links = tasks.groupBy("root", "i", "j").applyInArrow(search, "a long, b long")
+    links = kept(tasks.groupBy("root", "i", "j").applyInArrow(search, "a long, b long"))
     roots = connected_components(links)
     members = classes.select("digest", "id").join(roots.withColumnRenamed("node", "digest"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     smallest = members.groupBy("root").agg(F.min("id").alias("component_id"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -82,7 +82,9 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Word
     closes[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(opens)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(CODES[data] * powers(BASE, len(data))[:len(data)], out=sums[1:])
+    np.take(CODES, data, out=sums[1:])
+    sums[1:] *= powers(BASE, len(data))[:len(data)]
+    np.cumsum(sums, out=sums)
     return Words(data, offsets, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets), sums)
 
 
