@@ -151,3 +151,18 @@ def test_capture_files_to_published_messages(spark, tmp_path):
     publish_messages(capture.produce_messages(lines, cache), folder=str(tmp_path / "topic"))
     values = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "topic")).collect()]
     assert len(values) == 2 and all(v["destHostname"] == "host.example" and v["frameLen"] == 60 for v in values)
+
+
+def test_text_after_an_object_is_refused(spark):
+    """Made-up lines and messages that hold more than one JSON object, or text after it."""
+    from tidepool.operators.packets import packet_parse
+
+    def outcomes(body):
+        return [body, body + body, body + " x }", body + "," + body, body + "] }", " " + body + "\n"]
+
+    lines = spark.createDataFrame(list(enumerate(outcomes('{"layers":{"ip":{}}}'))), "line_id long, line string")
+    triage = capture.capture_line_triage(lines.selectExpr("*", "'n' as node")).orderBy("line_id").collect()
+    assert [row.outcome for row in triage] == ["kept", *["not_json"] * 4, "kept"]
+    topic = spark.createDataFrame(list(enumerate(outcomes('{"timestamp":"1","frameLen":1}'))), "msg_offset long, value string")
+    parsed = packet_parse(topic.selectExpr("*", "timestamp_seconds(0) as arrival_ts"))
+    assert sorted(row.msg_offset for row in parsed.collect()) == [0, 5]

@@ -37,6 +37,12 @@ def test_report_filters_reach_the_scan(spark):
     assert "ReadSchema: struct<timestamp:timestamp,subscriber:string,second_party:string,bytes:bigint>" in scan
 
 
+def test_leaderboard_reads_only_its_day(spark):
+    plan = _plan(tp.subscriber_bytes_leaderboard_query(spark, data_dir("sf0.01")))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "arrival_ts" in line][0]
+    assert "GreaterThanOrEqual(arrival_ts" in scan and "LessThan(arrival_ts" in scan
+
+
 def test_capture_parses_each_line_once(spark):
     plan = _plan(cp.capture_flatten_query(spark, data_dir("sf0.01")))
     assert plan.count("from_json(") == 2  # the line, then its layers object

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +14,7 @@ from tidepool.operators import anomalies, enrich
 from tidepool.plans import traffic as tp
 from tidepool.plans import traffic_load as tl
 from tidepool.sources import sinks
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, table_path
 from tidepool.streaming import secondary
 from tidepool.streaming import traffic as st
 from tidepool.streaming.topic import capture_line_stream, file_topic_stream
@@ -36,73 +38,101 @@ def _rows(df, columns):
     return sorted(tuple(str(v) for v in r) for r in df.select(*columns).collect())
 
 
-def test_traffic_streams_equal_batch_across_restart(spark, tmp_path):
+def _two_partitions(table_file: str, folder: str) -> list[str]:
+    """The topic dealt to two partitions, as files in which partition 0 runs far ahead of partition 1."""
+    table = pq.read_table(table_file).sort_by([("arrival_ts", "ascending"), ("msg_offset", "ascending")])
+    which = pa.array([i % 2 for i in range(table.num_rows)], pa.int32())
+    table = table.set_column(table.schema.get_field_index("msg_partition"), "msg_partition", which)
+    os.makedirs(folder)
+    paths = []
+    for part in (0, 1):
+        rows = table.filter(pc.equal(table["msg_partition"], part))
+        size = -(-rows.num_rows // 3)
+        for k in range(3):
+            path = os.path.join(folder, f"part-{part}-{k}.parquet")
+            pq.write_table(rows.slice(k * size, size), path)
+            os.utime(path, (1_000_000 + len(paths), 1_000_000 + len(paths)))
+            paths.append(path)
+    return [paths[k] for k in (0, 1, 3, 2, 4, 5)]
+
+
+def _deliver(paths: list[str], inbox: str) -> None:
+    os.makedirs(inbox, exist_ok=True)
+    for path in paths:
+        os.link(path, os.path.join(inbox, os.path.basename(path)))
+
+
+def test_traffic_streams_equal_batch_with_a_slow_partition(spark, tmp_path):
     source = data_dir("odd")
-    staged = str(tmp_path / "all")
-    files = _split(f"{source}/packet_messages.parquet", staged, 6, "msg_offset")
-    inbox = str(tmp_path / "inbox")
-    os.makedirs(inbox)
-    out_dir = str(tmp_path / "out")
+    files = _two_partitions(f"{source}/packet_messages.parquet", str(tmp_path / "all"))
+    inbox, out_dir = str(tmp_path / "inbox"), str(tmp_path / "out")
     dimension = enrich.subscriber_dimension(read_table(spark, source, "subscribers"))
 
     def run_available():
-        topic = file_topic_stream(spark, inbox, max_files_per_trigger=1).select("msg_offset", "arrival_ts", "value")
+        topic = file_topic_stream(spark, inbox, max_files_per_trigger=1)
         st.start_ingest(spark, topic, dimension, out_dir).awaitTermination()
-        staged_stream = st.packet_stream(spark, out_dir)
-        for q in (st.start_minute_stats(spark, staged_stream, out_dir),
-                  st.start_global_stats(spark, staged_stream, out_dir)):
-            q.awaitTermination()
+        st.start_windows(spark, out_dir, partitions=2).awaitTermination()
         st.start_anomalies(spark, out_dir, max_files_per_trigger=1).awaitTermination()
 
-    for path in files[:2]:
-        os.link(path, os.path.join(inbox, os.path.basename(path)))
-    run_available()
-    for path in files[2:4]:
-        os.link(path, os.path.join(inbox, os.path.basename(path)))
+    _deliver(files[:2], inbox)  # only partition 0: nothing may close
     run_available()
-    for path in files[4:]:
-        os.link(path, os.path.join(inbox, os.path.basename(path)))
+    assert st.read_output(spark, out_dir, st.MINUTE_TABLE).count() == 0
+    _deliver(files[2:4], inbox)
     run_available()
+    st.close_input(spark, out_dir, partitions=2)
+    assert st.read_output(spark, out_dir, "subscriber_stats").count() > 0
+    _deliver(files[4:], inbox)  # more input after the end was closed
     run_available()
-    packets = st.staged_packets(spark, out_dir)
-    st.drain_minute_stats(spark, packets, out_dir)
-    st.drain_global_stats(spark, packets, out_dir)
-    st.drain_minute_stats(spark, packets, out_dir)
-    st.start_anomalies(spark, out_dir).awaitTermination()
-    assert st.staged_packets(spark, out_dir).count() == tp.parsed_packets(spark, source).count()
+    st.close_input(spark, out_dir, partitions=2)
+    st.close_input(spark, out_dir, partitions=2)
 
     minute = tp.subscriber_window_stats_query(spark, source)
     assert _rows(st.read_output(spark, out_dir, st.MINUTE_TABLE), minute.columns) == _rows(minute, minute.columns)
     sliding = tp.global_window_stats_query(spark, source)
-    assert _rows(st.read_output(spark, out_dir, st.SLIDING_TABLE), sliding.columns) == _rows(sliding,
-                                                                                            sliding.columns)
+    assert _rows(st.read_output(spark, out_dir, st.SLIDING_TABLE), sliding.columns) == _rows(sliding, sliding.columns)
+    assert st.read_output(spark, out_dir, "subscriber_stats").count() == minute.count()
+    assert st.read_output(spark, out_dir, "global_stats").count() == sliding.count()
     found = anomalies.detect_anomalies(minute)
     assert _rows(st.read_output(spark, out_dir, "traffic_anomalies"), found.columns) == _rows(found, found.columns)
-    alerts = st.read_output(spark, out_dir, "alert_feed").count()
-    assert alerts == found.count()
+    assert st.read_output(spark, out_dir, "alert_feed").count() == found.count()
     rejects = st.read_quarantine(spark, out_dir).count()
-    assert rejects == spark.read.parquet(f"{source}/packet_messages.parquet").count() - tp.parsed_packets(
-        spark, source).count()
+    assert rejects == read_table(spark, source, "packet_messages").count() - tp.parsed_packets(spark, source).count()
+
+
+def test_continuous_job_stores_closed_windows(spark, tmp_path):
+    source = data_dir("odd")
+    files = _two_partitions(f"{source}/packet_messages.parquet", str(tmp_path / "all"))
+    inbox, out_dir = str(tmp_path / "inbox"), str(tmp_path / "out")
+    _deliver(files, inbox)
+    queries = st.start_traffic_job(spark, file_topic_stream(spark, inbox), read_table(spark, source, "subscribers"),
+                                   out_dir, partitions=2, trigger={"processingTime": "1 second"})
+    for query in queries:
+        query.processAllAvailable()
+    for query in queries[::-1]:
+        query.stop()
+    closed = _rows(st.read_output(spark, out_dir, st.MINUTE_TABLE), ["window_end", "subscriber", "second_party", "bytes"])
+    whole = _rows(tp.subscriber_window_stats_query(spark, source), ["window_end", "subscriber", "second_party", "bytes"])
+    last = max(row[0] for row in closed)
+    assert closed == [row for row in whole if row[0] <= last]
 
 
 def test_running_totals_stream_equals_batch(spark, tmp_path):
     source = data_dir("odd")
-    folder = str(tmp_path / "topic")
-    _split(f"{source}/packet_messages.parquet", folder, 4, "arrival_ts")
-    out_dir = str(tmp_path / "out")
-    topic = file_topic_stream(spark, folder, max_files_per_trigger=1).select("msg_offset", "arrival_ts", "value")
+    files = _two_partitions(f"{source}/packet_messages.parquet", str(tmp_path / "all"))
+    inbox, out_dir = str(tmp_path / "inbox"), str(tmp_path / "out")
     dimension = enrich.subscriber_dimension(read_table(spark, source, "subscribers"))
-    for q in secondary.start_running_totals(spark, topic, dimension, out_dir):
-        q.awaitTermination()
+    for some in (files[:3], files[3:]):
+        _deliver(some, inbox)
+        topic = file_topic_stream(spark, inbox, max_files_per_trigger=1)
+        secondary.start_totals_ingest(spark, topic, dimension, out_dir).awaitTermination()
+        secondary.start_running_totals(spark, out_dir, partitions=2).awaitTermination()
+        secondary.close_running_totals(spark, out_dir, partitions=2)
     streamed = spark.read.parquet(os.path.join(out_dir, "running_subscriber_protocol"))
     batch = tp.running_subscriber_protocol_query(spark, source)
-    got = sorted((r.msg_offset, r.packet_count, r.total_bytes) for r in streamed.collect())
-    want = sorted((r.msg_offset, r.packet_count, r.total_bytes) for r in batch.collect())
-    assert got == want
+    columns = ["msg_offset", "packet_count", "total_bytes"]
+    assert _rows(streamed, columns) == _rows(batch, columns)
     global_feed = spark.read.parquet(os.path.join(out_dir, "running_global_protocol"))
-    batch_global = tp.running_global_protocol_query(spark, source)
-    assert sorted((r.msg_offset, r.packet_count) for r in global_feed.collect()) == sorted(
-        (r.msg_offset, r.packet_count) for r in batch_global.collect())
+    assert _rows(global_feed, columns) == _rows(tp.running_global_protocol_query(spark, source), columns)
 
 
 def test_capture_stream_equals_batch(spark, tmp_path):
@@ -133,7 +163,7 @@ def test_batch_load_is_idempotent(spark, tmp_path):
     assert first == second
     from pyspark.sql import functions as F
 
-    stored = spark.read.parquet(os.path.join(out_dir, "subscriber_stats"))
+    stored = spark.read.parquet(table_path(out_dir, "subscriber_stats"))
     assert {"load_id", "date"} <= set(stored.columns)
     minute = tp.subscriber_window_stats_query(spark, source)
     want = minute.select(F.col("window_end").alias("timestamp"), "subscriber", "second_party", "bytes",
@@ -150,6 +180,19 @@ def test_batch_load_is_idempotent(spark, tmp_path):
     assert _rows(got, got.columns) == _rows(found, found.columns)
 
 
+def test_loads_with_equal_offset_statistics_both_stay(spark, tmp_path):
+    source = data_dir("odd")
+    topic = read_table(spark, source, "packet_messages")
+    subscribers = read_table(spark, source, "subscribers")
+    loads = {tl.traffic_batch_load(spark, topic.where(topic.msg_offset.isin(offsets)), subscribers, str(tmp_path))
+             for offsets in ([0, 3, 4, 7], [0, 2, 5, 7])}
+    assert len(loads) == 2
+    stored = read_table(spark, str(tmp_path), "subscriber_stats")
+    assert {row.load_id for row in stored.select("load_id").distinct().collect()} <= loads
+    quarantined = read_table(spark, str(tmp_path), "quarantine").count()
+    assert quarantined + tp.parsed_packets(spark, source).where("msg_offset in (0,2,3,4,5,7)").count() >= 6
+
+
 @pytest.mark.parametrize("table", ["subscriber_stats"])
 def test_reports_prune_dates_on_stored_tables(spark, tmp_path, table):
     from tidepool.operators import reports
@@ -158,6 +201,6 @@ def test_reports_prune_dates_on_stored_tables(spark, tmp_path, table):
     source = data_dir("odd")
     topic = read_table(spark, source, "packet_messages").select("msg_offset", "arrival_ts", "value")
     tl.traffic_batch_load(spark, topic, read_table(spark, source, "subscribers"), out_dir)
-    stored = spark.read.parquet(os.path.join(out_dir, table))
+    stored = spark.read.parquet(table_path(out_dir, table))
     plan = reports.subscriber_summary(stored, as_of="2026-03-03 12:00:00")._jdf.queryExecution().executedPlan()
     assert "PartitionFilters: [isnotnull(date" in plan.toString()

@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--kafka-topic", default=None)
     stream.add_argument("--subscribers", required=True)
     stream.add_argument("--out", required=True)
-    stream.add_argument("--watermark", default="0 seconds")
+    stream.add_argument("--partitions", type=int, required=True, help="how many partitions the topic has")
 
     search = jobs.add_parser("search", help="answer search requests against the audio index")
     search.add_argument("--index", required=True)
@@ -63,15 +63,15 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.job == "load":
         from tidepool.plans.traffic_load import traffic_batch_load
-        from tidepool.sources.tables import spread_over_cores
 
-        topic = spread_over_cores(spark.read.parquet(args.topic).select("msg_offset", "arrival_ts", "value"))
+        topic = spark.read.parquet(args.topic)
         print(traffic_batch_load(spark, topic, spark.read.parquet(args.subscribers), args.out, args.load_id))
     elif args.job == "report":
         from tidepool.operators.reports import dashboard_report
+        from tidepool.sources.tables import read_table
 
-        stats = spark.read.parquet(f"{args.tables}/subscriber_stats")
-        anomalies = spark.read.parquet(f"{args.tables}/traffic_anomalies")
+        stats = read_table(spark, args.tables, "subscriber_stats")
+        anomalies = read_table(spark, args.tables, "traffic_anomalies")
         dashboard_report(stats, anomalies, as_of=args.as_of).write.mode("overwrite").parquet(args.out)
     elif args.job == "capture":
         from tidepool.operators.capture import forward_lines, node_counts
@@ -89,8 +89,7 @@ def main(argv: list[str] | None = None) -> None:
             topic = kafka_topic_stream(spark, args.kafka, args.kafka_topic)
         else:
             topic = file_topic_stream(spark, args.topic_folder)
-        queries = start_traffic_job(spark, topic.select("msg_offset", "arrival_ts", "value"),
-                                    spark.read.parquet(args.subscribers), args.out, args.watermark)
+        queries = start_traffic_job(spark, topic, spark.read.parquet(args.subscribers), args.out, args.partitions)
         spark.streams.awaitAnyTermination()
         for query in queries:
             query.stop()

@@ -1,18 +1,38 @@
-"""Evaluating an expensive per-row expression (a JSON parse) exactly once.
+"""Reading text as one JSON object, parsed exactly once a row.
 
 Catalyst pushes filters below projections by substituting column aliases, so a
 filter on fields of ``from_json(value)`` would re-parse the text once per field
 reference. Producing the parsed value from a one-element generator stops that:
 a filter on a generator's output cannot be pushed below the generator, and the
 parse runs once per row inside the same code-generated stage.
+
+``from_json`` stops reading where the first value ends, so ``{...} more text``
+would pass. ``with_object`` therefore parses the text as a member of a larger
+object and asks for the member after it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_CORRUPT = "_corrupt_record"
+_AFTER = "tidepool_after_object"
+_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """``df`` plus column ``name`` holding ``expr``, computed once per row (null stays a row)."""
     return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def with_object(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
+    """``df`` plus column ``name``: ``text`` read by ``schema``, or null unless it is one JSON object and nothing else."""
+    whole = T.StructType([
+        T.StructField("object", schema), T.StructField(_AFTER, T.BooleanType()), T.StructField(_CORRUPT, T.StringType()),
+    ])
+    member = F.concat(F.lit('{"object":'), text, F.lit(f',"{_AFTER}":true}}'))
+    df = with_parsed(df, F.from_json(member, whole, _OPTIONS), name)
+    sound = F.col(f"{name}.{_CORRUPT}").isNull() & F.col(f"{name}.{_AFTER}")
+    return df.withColumn(name, F.when(sound, F.col(f"{name}.object")))

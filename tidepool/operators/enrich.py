@@ -2,7 +2,7 @@
 
 The dimension maps an IP (exact text) to the subscriber that owns it. Packets
 are looked up twice, by source and by destination IP, with left joins against
-the (checked-size, broadcast) dimension, so each packet keeps exactly one row
+the dimension, so each packet keeps exactly one row
 and the packet side is never shuffled for the lookup.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.joins import bounded_broadcast
 
 # Protocol stacks dropped before aggregation: name service, address
 # configuration and control traffic. Matched exactly; longer stacks are kept.
@@ -48,10 +47,10 @@ def subscriber_dimension(entries: DataFrame) -> DataFrame:
 def _lookup(packets: DataFrame, dimension: DataFrame) -> DataFrame:
     """Packets with the dimension row of each end (``_s_*`` source, ``_d_*`` destination).
 
-    Both lookups join the same broadcast relation under two aliases, so Spark
+    Both lookups join the same relation under two aliases, so Spark
     builds and ships the dimension once and reuses the exchange.
     """
-    dim = bounded_broadcast(dimension.select("ip", "subscriber", "machine_id", "mac", F.lit(True).alias("hit")))
+    dim = dimension.select("ip", "subscriber", "machine_id", "mac", F.lit(True).alias("hit"))
     joined = (
         packets.join(dim.alias("_s"), F.col("source_ip") == F.col("_s.ip"), "left")
         .join(dim.alias("_d"), F.col("dest_ip") == F.col("_d.ip"), "left")

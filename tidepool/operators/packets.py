@@ -6,8 +6,8 @@ integer (optionally negative) given as text or as a JSON number, and whose
 truncated toward zero). Everything else is quarantined with a reason, so no
 message disappears silently.
 
-The whole parse is one ``from_json`` with a declared all-text schema plus a
-corrupt-record field, followed by column expressions: no Python runs per row.
+The whole parse is one ``from_json`` with a declared all-text schema, followed
+by column expressions: no Python runs per row.
 Unknown keys are ignored and, for repeated keys, the last value wins.
 """
 
@@ -16,11 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.schemas import CORRUPT_FIELD, PACKET_COLUMNS, PACKET_MESSAGE_FIELDS, PACKET_MESSAGE_SCHEMA
-from tidepool.functions.json import with_parsed
-from tidepool.functions.text import strip_space
+from tidepool.schemas import PACKET_COLUMNS, PACKET_MESSAGE_FIELDS, PACKET_MESSAGE_SCHEMA
+from tidepool.functions.json import with_object
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -36,28 +34,25 @@ def _frame_len(text: Column) -> Column:
 def parse_messages(topic: DataFrame) -> DataFrame:
     """Parse the ``value`` column once; returns one row per message with a ``reject_reason`` column.
 
+    The message's topic partition stays beside its offset if ``topic`` has it.
+
     ``reject_reason`` is null for good packets. Use ``packet_parse`` and
     ``packet_rejects`` to split the two.
     """
-    parsed = F.from_json(F.col("value"), PACKET_MESSAGE_SCHEMA, _JSON_OPTIONS)
-    df = with_parsed(topic.select("msg_offset", "arrival_ts", "value"), parsed, "m")
-    is_object = (
-        F.col("m").isNotNull()
-        & F.col(f"m.{CORRUPT_FIELD}").isNull()
-        & strip_space(F.col("value")).endswith("}")
-    )
+    df = with_object(topic, F.col("value"), PACKET_MESSAGE_SCHEMA, "m")
     ts_text = F.col("m.timestamp")
     ts_ok = ts_text.rlike(_INTEGER_TEXT) & ts_text.try_cast("long").isNotNull()
     len_text = F.col("m.frameLen")
     len_value = _frame_len(len_text)
     reason = (
         F.when(F.col("value").isNull(), F.lit("null message"))
-        .when(~is_object, F.lit("not a JSON object"))
+        .when(F.col("m").isNull(), F.lit("not a JSON object"))
         .when(ts_text.isNull(), F.lit("missing timestamp"))
         .when(~ts_ok, F.lit("timestamp is not epoch milliseconds"))
         .when(len_text.isNotNull() & len_value.isNull(), F.lit("frameLen is not a number"))
     )
     columns = [
+        *[F.col(name) for name in ("msg_partition",) if name in topic.columns],
         F.col("msg_offset"),
         F.col("arrival_ts"),
         F.when(ts_ok, F.timestamp_millis(ts_text.try_cast("long"))).alias("packet_time"),

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.joins import bounded_broadcast
 from tidepool.operators import questions as q
 from tidepool.schemas import STORED_TABLE_SCHEMAS
 from tidepool.session import fresh_folder
@@ -87,8 +86,8 @@ def execute_reviewed(spark: SparkSession, reviewed: DataFrame) -> DataFrame:
     results = spark.read.schema(q.RESULT_SCHEMA).parquet(staging) if statements else q.run_statements(spark, [])
     counts = results.groupBy("sql").agg(F.count("row_json").alias("row_count"), F.max("error").alias("error"))
     per_statement = results.select("sql", "row_json").where(F.col("row_json").isNotNull())
-    rows = bounded_broadcast(per_statement)
-    answered = accepted.join(F.broadcast(counts), "sql", "left").join(rows, "sql", "left")
+    rows = per_statement
+    answered = accepted.join(counts, "sql", "left").join(rows, "sql", "left")
     return answered.select(
         "question_id", "question", "sql", "is_valid", "warnings", "explanation", "confidence",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"), "row_json", "error",

@@ -4,7 +4,7 @@ Each ``*_query(spark, tables_dir)`` reads the tables it needs from
 ``tables_dir`` and returns a lazy DataFrame; nothing is collected.
 
 Plan shape of the main path (``subscriber_window_stats_query``): Parquet scan of
-``msg_offset, arrival_ts, value`` -> ``from_json`` -> two broadcast hash joins
+``msg_offset, arrival_ts, value`` -> ``from_json`` -> two hash joins
 against the subscriber dimension -> protocol filter -> partial hash aggregate ->
 one shuffle on (window, subscriber, second party) -> final aggregate.
 """
@@ -13,18 +13,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import anomalies, enrich, packets, running, windows
-from tidepool.sources.tables import read_table, spread_over_cores
+from tidepool.operators.reports import _ts
+from tidepool.sources.tables import read_table
 
 LEADERBOARD_AS_OF = dt.datetime(2026, 3, 3, 12, 0, 0)
 
 
 def topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_over_cores(
-        read_table(spark, tables_dir, "packet_messages").select("msg_offset", "arrival_ts", "value"))
+    return read_table(spark, tables_dir, "packet_messages").select("msg_offset", "arrival_ts", "value")
 
 
 def parsed_packets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +152,6 @@ def alert_feed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subscriber_bytes_leaderboard(stats: DataFrame, as_of=LEADERBOARD_AS_OF, hours: float = 24,
                                  limit: int = 10) -> DataFrame:
     """Top subscribers by bytes over windows ending in ``[as_of - hours, as_of]``, numbered from 1."""
-    from tidepool.operators.reports import _ts
     upper = _ts(as_of)
     lower = upper - F.make_dt_interval(secs=F.lit(float(hours) * 3600.0).cast("decimal(18,6)"))
     top = (
@@ -166,16 +165,25 @@ def subscriber_bytes_leaderboard(stats: DataFrame, as_of=LEADERBOARD_AS_OF, hour
         .orderBy(F.col("total_bytes").desc(), "subscriber")
         .limit(limit)
     )
-    from pyspark.sql import Window
     return top.select(
         F.row_number().over(Window.orderBy(F.col("total_bytes").desc(), "subscriber")).cast("int").alias("rank"),
         "subscriber", "total_bytes", "connection_count", "unique_destinations",
     )
 
 
+def leaderboard_from_topic(topic: DataFrame, dimension: DataFrame, as_of=LEADERBOARD_AS_OF, hours: float = 24,
+                           limit: int = 10) -> DataFrame:
+    """``subscriber_bytes_leaderboard`` straight from messages; only those of its windows are read and parsed."""
+    upper = _ts(as_of)
+    lower = upper - F.make_dt_interval(secs=F.lit(float(hours) * 3600.0 + windows.MINUTE).cast("decimal(18,6)"))
+    recent = topic.where((F.col("arrival_ts") >= lower) & (F.col("arrival_ts") < upper))
+    attributed = enrich.subscriber_enrichment(enrich.protocol_exclusion(packets.packet_parse(recent)), dimension)
+    return subscriber_bytes_leaderboard(windows.subscriber_window_stats(attributed), as_of, hours, limit)
+
+
 def subscriber_bytes_leaderboard_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end from the topic: the ten subscribers that moved the most bytes in the last 24 hours."""
-    return subscriber_bytes_leaderboard(subscriber_window_stats_query(spark, tables_dir))
+    return leaderboard_from_topic(topic_table(spark, tables_dir), dimension(spark, tables_dir))
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---------------------------

@@ -12,8 +12,8 @@ anomaly detector read them.
 
 Stored tables are written per load with dynamic partition overwrite
 (``tidepool.sources.sinks``), so running the same load twice leaves one copy.
-The default load id is a digest of the topic's offsets, so re-running over
-the same messages is recognised as the same load.
+The default load id is a digest of the messages' offsets and arrival times, so
+re-running over the same messages is recognised as the same load.
 """
 
 from __future__ import annotations
@@ -25,20 +25,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import anomalies, enrich, packets, windows
-from tidepool.session import fresh_folder
+from tidepool.session import fresh_folder, scratch_folder
 from tidepool.sources import sinks
-from tidepool.sources.tables import read_table, spread_over_cores
+from tidepool.sources.tables import read_table
 
 STAGED_COLUMNS = ["msg_offset", "arrival_ts", "packet_time", "frame_len", "protocols", "subscriber", "second_party"]
 
 
 def load_id_of(topic: DataFrame) -> str:
-    """A digest of the topic's offsets: the same messages give the same load id."""
-    row = topic.agg(
-        F.count(F.lit(1)).alias("n"), F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"),
-        F.sum(F.col("msg_offset").cast("decimal(38,0)")).alias("total"),
-    ).first()
-    return hashlib.sha256(f"{row.n}:{row.lo}:{row.hi}:{row.total}".encode()).hexdigest()[:16]
+    """A digest of which messages ``topic`` holds, in any order: the same messages give the same load id.
+
+    A message is known by its topic, partition, offset and arrival time, as far
+    as ``topic`` has these columns; values aren't read.
+    """
+    known_by = [name for name in ("topic", "msg_partition", "msg_offset", "arrival_ts") if name in topic.columns]
+    row = topic.agg(F.count(F.lit(1)), *[
+        F.sum(F.xxhash64(F.lit(salt), *known_by).cast("decimal(38,0)")) for salt in (1, 2)]).first()
+    return hashlib.sha256(":".join(map(str, row)).encode()).hexdigest()[:16]
 
 
 def stage_messages(topic: DataFrame, dimension: DataFrame, path: str) -> None:
@@ -64,50 +67,49 @@ def traffic_batch_load(spark: SparkSession, topic: DataFrame, subscribers: DataF
     and ``quarantine`` (rejected messages with their reason).
     """
     load_id = load_id or load_id_of(topic)
-    stage = fresh_folder(spark, f"traffic-load-{load_id}")
-    stage_messages(topic, enrich.subscriber_dimension(subscribers), os.path.join(stage, "messages"))
-    staged = spark.read.parquet(os.path.join(stage, "messages"))
-
-    good = staged.where(F.col("status") == "accepted")
-    if exclude_protocols:
-        good = enrich.protocol_exclusion(good)
-    if known_only:
-        good = enrich.known_subscriber_traffic(good)
-
-    # one pass over the packets: 30 s panes per (subscriber, second party) feed both window tables
-    windows.pane_stats(good, ["subscriber", "second_party"]).write.mode("overwrite").parquet(
-        os.path.join(stage, "panes"))
-    panes = spark.read.parquet(os.path.join(stage, "panes"))
-    windows.minute_stats_from_panes(panes).write.mode("overwrite").parquet(os.path.join(stage, "minute_stats"))
-    minute = spark.read.parquet(os.path.join(stage, "minute_stats"))
-
-    sinks.write_load(
-        minute.select(F.col("window_end").alias("timestamp"), "subscriber", "second_party", "bytes",
-                      F.date_trunc("second", "last_seen").alias("last_seen")),
-        out_dir, "subscriber_stats", load_id,
-    )
-    sinks.write_load(
-        windows.sliding_stats_from_panes(panes).select(
-            F.col("window_end").alias("timestamp"), "second_party", "packets", "bytes",
-            F.date_trunc("second", "last_seen").alias("last_seen"),
-        ),
-        out_dir, "global_stats", load_id,
-    )
-    found = anomalies.detect_anomalies(minute)
-    sinks.write_load(found, out_dir, "traffic_anomalies", load_id)
-    stored = sinks.read_load(spark, out_dir, "traffic_anomalies", load_id)
-    sinks.write_rows(anomalies.alert_lines(stored), out_dir, "alert_feed", load_id)
-    sinks.write_rows(
-        staged.where(F.col("status") == "rejected").select("msg_offset", "arrival_ts", "value", "reject_reason"),
-        out_dir, "quarantine", load_id,
-    )
+    with scratch_folder(spark, f"traffic-load-{load_id}") as stage:
+        stage_messages(topic, enrich.subscriber_dimension(subscribers), os.path.join(stage, "messages"))
+        staged = spark.read.parquet(os.path.join(stage, "messages"))
+
+        good = staged.where(F.col("status") == "accepted")
+        if exclude_protocols:
+            good = enrich.protocol_exclusion(good)
+        if known_only:
+            good = enrich.known_subscriber_traffic(good)
+
+        # one pass over the packets: 30 s panes per (subscriber, second party) feed both window tables
+        windows.pane_stats(good, ["subscriber", "second_party"]).write.mode("overwrite").parquet(
+            os.path.join(stage, "panes"))
+        panes = spark.read.parquet(os.path.join(stage, "panes"))
+        windows.minute_stats_from_panes(panes).write.mode("overwrite").parquet(os.path.join(stage, "minute_stats"))
+        minute = spark.read.parquet(os.path.join(stage, "minute_stats"))
+
+        sinks.write_load(
+            minute.select(F.col("window_end").alias("timestamp"), "subscriber", "second_party", "bytes",
+                          F.date_trunc("second", "last_seen").alias("last_seen")),
+            out_dir, "subscriber_stats", load_id,
+        )
+        sinks.write_load(
+            windows.sliding_stats_from_panes(panes).select(
+                F.col("window_end").alias("timestamp"), "second_party", "packets", "bytes",
+                F.date_trunc("second", "last_seen").alias("last_seen"),
+            ),
+            out_dir, "global_stats", load_id,
+        )
+        found = anomalies.detect_anomalies(minute)
+        sinks.write_load(found, out_dir, "traffic_anomalies", load_id)
+        stored = sinks.read_load(spark, out_dir, "traffic_anomalies", load_id)
+        sinks.write_rows(anomalies.alert_lines(stored), out_dir, "alert_feed", load_id)
+        sinks.write_rows(
+            staged.where(F.col("status") == "rejected").select("msg_offset", "arrival_ts", "value", "reject_reason"),
+            out_dir, "quarantine", load_id,
+        )
     return load_id
 
 
 def traffic_batch_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the whole topic into a fresh set of stored tables; returns the subscriber statistics appended."""
     out_dir = fresh_folder(spark, "stored-tables")
-    topic = spread_over_cores(
-        read_table(spark, tables_dir, "packet_messages").select("msg_offset", "arrival_ts", "value"))
+    topic = read_table(spark, tables_dir, "packet_messages")
     load_id = traffic_batch_load(spark, topic, read_table(spark, tables_dir, "subscribers"), out_dir)
     return sinks.read_load(spark, out_dir, "subscriber_stats", load_id)

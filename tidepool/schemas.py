@@ -28,11 +28,7 @@ PACKET_MESSAGE_FIELDS = [
     ("frameLen", "frame_len"),
 ]
 
-CORRUPT_FIELD = "_corrupt_record"
-
-PACKET_MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(wire, S) for wire, _ in PACKET_MESSAGE_FIELDS] + [T.StructField(CORRUPT_FIELD, S)]
-)
+PACKET_MESSAGE_SCHEMA = T.StructType([T.StructField(wire, S) for wire, _ in PACKET_MESSAGE_FIELDS])
 
 # The broker topic as stored or read: one row per message.
 TOPIC_SCHEMA = T.StructType([
@@ -60,7 +56,6 @@ CAPTURE_LINE_SCHEMA = T.StructType([
     T.StructField("timestamp", S),
     T.StructField("index", S),
     T.StructField("layers", S),
-    T.StructField(CORRUPT_FIELD, S),
 ])
 CAPTURE_LAYERS_SCHEMA = T.StructType(
     [T.StructField(layer, T.MapType(S, S)) for layer in _LAYER_FIELDS]

@@ -22,17 +22,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` in ``folder``."""
     ensure_settings(spark)
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the session has cores.
-
-    Parsing raw text is CPU-bound and runs in the scan's tasks; a small table
-    stored as one or two row groups would keep most cores idle. A large input
-    already has far more splits than cores and is returned unchanged, so no
-    shuffle is added where it would cost.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -1,17 +1,15 @@
 """Two more streaming jobs: running protocol totals, and the capture producer.
 
 * Running totals read the topic from its earliest offset, attribute packets
-  with the simple rule, and keep per-key packet and byte totals in state
-  (``RunningTotalsProcessor``), emitting one row per packet. One stream keys by
-  (subscriber, protocol stack), a second by protocol stack alone. Totals follow
-  (arrival time, offset) order within each micro-batch and continue from the
-  state across batches and restarts, which matches the batch definition when
-  the topic is read in order (a file replay oldest first, or one Kafka
-  partition).
+  with the simple rule and emit one row per packet: one feed counts by
+  (subscriber, protocol stack), a second by protocol stack alone. Packets are
+  staged and counted once all topic partitions have passed them, so totals follow
+  (arrival time, offset) order whatever the batches held. Each key's totals are
+  stored per micro-batch and carried into the next.
 * The capture producer turns new capture lines into packet messages and keeps
   running per-node counters (an update-mode streaming aggregate).
 
-Every sink writes micro-batches with ``write_once``.
+Every sink writes micro-batches with ``write_batch``.
 """
 
 from __future__ import annotations
@@ -20,68 +18,92 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidepool.operators import capture, enrich, packets
+from tidepool.operators import capture, enrich, packets, running
 from tidepool.session import fresh_folder
 from tidepool.sources.tables import read_table, table_path
-from tidepool.streaming.processors import RunningTotalsProcessor
-from tidepool.streaming.topic import batch_load_id, capture_line_stream, file_topic_stream, write_once
+from tidepool.streaming import progress
+from tidepool.streaming.jobs import topic_partitions
+from tidepool.streaming.topic import batch_load_id, capture_line_stream, file_topic_stream, read_table_if_exists, write_batch
 from tidepool.streaming.traffic import _start, prepare_streaming
 
-SUBSCRIBER_FEED_COLUMNS = ["msg_offset", "subscriber", "traffic_type", "protocols", "packet_time",
-                           "source_hostname", "dest_hostname"]
-GLOBAL_FEED_COLUMNS = ["msg_offset", "protocols", "packet_time"]
-
-_TYPES = {
-    "msg_offset": T.LongType(), "subscriber": T.StringType(), "traffic_type": T.StringType(),
-    "protocols": T.StringType(), "packet_time": T.TimestampType(), "source_hostname": T.StringType(),
-    "dest_hostname": T.StringType(),
+# feed -> (keys of its totals, columns copied from the packet)
+FEEDS = {
+    "running_subscriber_protocol": (["subscriber", "protocols"], [
+        "msg_offset", "subscriber", "traffic_type", "protocols", "packet_time", "source_hostname", "dest_hostname"]),
+    "running_global_protocol": (["protocols"], ["msg_offset", "protocols", "packet_time"]),
 }
+STAGED_SCHEMA = ("msg_partition int, msg_offset long, arrival_ts timestamp, subscriber string, traffic_type string, "
+                 "protocols string, packet_time timestamp, source_hostname string, dest_hostname string, "
+                 "frame_len int, accepted boolean")
 
 
-def _feed_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, _TYPES[c]) for c in columns]
-                        + [T.StructField("packet_count", T.LongType()), T.StructField("total_bytes", T.LongType())])
-
-
-def running_feed_stream(attributed: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """Per packet: the key's running count and byte sum, kept in state."""
-    inputs = attributed.select(*sorted(set(columns + keys + ["arrival_ts", "frame_len"]), key=str))
-    return inputs.groupBy(*keys).transformWithStateInPandas(
-        statefulProcessor=RunningTotalsProcessor(columns), outputStructType=_feed_schema(columns),
-        outputMode="Append", timeMode="None",
-    )
+def start_totals_ingest(spark: SparkSession, topic: DataFrame, dimension: DataFrame, out_dir: str,
+                        trigger: dict | None = None):
+    """Start the stream that parses and attributes each message once, into the stage that the totals read."""
+    prepare_streaming(spark)
+    parsed = enrich.subscriber_enrichment_simple(packets.parse_messages(topic), dimension)
+    staged = parsed.withColumn("accepted", F.col("reject_reason").isNull())
+    writer = staged.select(*[field.split()[0] for field in STAGED_SCHEMA.split(", ")]).writeStream.format("parquet")
+    writer = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "totals_ingest"))
+    return writer.trigger(**(trigger or {"availableNow": True})).start(os.path.join(out_dir, "simple_packets"))
+
+
+def count_on(spark: SparkSession, out_dir: str, before: int | None, until: int | None) -> None:
+    """Add the packets that arrived from ``before`` until ``until`` (None: all) to both feeds."""
+    load = progress.load_name(until)
+    arrived = spark.read.parquet(os.path.join(out_dir, "simple_packets")).where("accepted").where(
+        progress.between("arrival_ts", before, until))
+    for feed, (keys, columns) in FEEDS.items():
+        rows = running.running_totals(arrived, keys)
+        sums = arrived.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("packets"), F.coalesce(F.sum(F.col("frame_len").cast("long")), F.lit(0)).alias("bytes"))
+        path = os.path.join(out_dir, "totals", feed)
+        if before is not None:
+            earlier = spark.read.parquet(os.path.join(path, f"load_id={progress.load_name(before)}"))
+            sums = sums.unionByName(earlier).groupBy(*keys).agg(
+                F.sum("packets").alias("packets"), F.sum("bytes").alias("bytes"))
+            carried = earlier.select(*[F.col(k).alias(f"_{k}") for k in keys], "packets", "bytes")
+            same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+            rows = rows.join(carried, same, "left").withColumns({
+                "packet_count": F.col("packet_count") + F.coalesce("packets", F.lit(0)),
+                "total_bytes": F.col("total_bytes") + F.coalesce("bytes", F.lit(0))})
+        write_batch(rows.select(*columns, "packet_count", "total_bytes"), os.path.join(out_dir, feed), load)
+        write_batch(sums, path, load)
+
+
+def start_running_totals(spark: SparkSession, out_dir: str, partitions: int, trigger: dict | None = None):
+    """Start the running-total feeds over the stage of a topic with ``partitions`` partitions."""
+    prepare_streaming(spark)
+    for feed in FEEDS:  # what the end of an earlier input closed is counted again, in order
+        stored = read_table_if_exists(spark, os.path.join(out_dir, feed, f"load_id={progress.load_name(None)}"))
+        if stored is not None:
+            write_batch(spark.createDataFrame([], stored.schema), os.path.join(out_dir, feed), progress.load_name(None))
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before, until = progress.advance(batch, os.path.join(out_dir, "totals_progress"), batch_id, partitions)
+        if until != before:
+            count_on(spark, out_dir, before, until)
 
-def start_running_totals(spark: SparkSession, topic: DataFrame, dimension: DataFrame, out_dir: str,
-                         trigger: dict | None = None) -> list:
-    """Start both running-total feeds; returns the two streaming queries."""
-    prepare_streaming(spark)
-    attributed = enrich.subscriber_enrichment_simple(packets.packet_parse(topic), dimension)
-    started = []
-    for name, keys, columns in (
-        ("running_subscriber_protocol", ["subscriber", "protocols"], SUBSCRIBER_FEED_COLUMNS),
-        ("running_global_protocol", ["protocols"], GLOBAL_FEED_COLUMNS),
-    ):
-        path = os.path.join(out_dir, name)
+    # whole ingest batches at a time: the files of one aren't in order of arrival
+    arrivals = spark.readStream.schema(STAGED_SCHEMA).parquet(os.path.join(out_dir, "simple_packets")).select("msg_partition", "arrival_ts")
+    return _start(arrivals, os.path.join(out_dir, "_checkpoints", "running_totals"), sink, trigger)
 
-        def sink(batch: DataFrame, batch_id: int, path: str = path) -> None:
-            write_once(batch, path, batch_load_id(batch_id))
 
-        stream = running_feed_stream(attributed, keys, columns)
-        started.append(_start(stream, os.path.join(out_dir, "_checkpoints", name), sink, trigger))
-    return started
+def close_running_totals(spark: SparkSession, out_dir: str, partitions: int) -> None:
+    """At the end of a bounded input, with the stream stopped: count the packets still held back."""
+    count_on(spark, out_dir, progress.last_bound(spark, os.path.join(out_dir, "totals_progress"), partitions), None)
 
 
 def stream_running_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-subscriber running-totals feed of the streaming job, over the whole stored topic."""
     out_dir = fresh_folder(spark, "stream-running-totals")
-    topic = file_topic_stream(spark, table_path(tables_dir, "packet_messages")).select(
-        "msg_offset", "arrival_ts", "value")
+    topic = file_topic_stream(spark, table_path(tables_dir, "packet_messages"))
     dimension = enrich.subscriber_dimension(read_table(spark, tables_dir, "subscribers"))
-    for query in start_running_totals(spark, topic, dimension, out_dir):
-        query.awaitTermination()
+    partitions = topic_partitions(spark, tables_dir)
+    start_totals_ingest(spark, topic, dimension, out_dir).awaitTermination()
+    start_running_totals(spark, out_dir, partitions).awaitTermination()
+    close_running_totals(spark, out_dir, partitions)
     feed = spark.read.parquet(os.path.join(out_dir, "running_subscriber_protocol"))
     return feed.select(
         "msg_offset", "subscriber", "traffic_type", F.col("protocols").alias("protocol"), "packet_count",
@@ -99,11 +121,11 @@ def start_capture_producer(spark: SparkSession, lines: DataFrame, host_names: Da
     counters_path = os.path.join(out_dir, "node_counters")
 
     def messages_sink(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.where(F.col("forwarded")).select("line_id", "node", "value"), messages_path,
+        write_batch(batch.where(F.col("forwarded")).select("line_id", "node", "value"), messages_path,
                    batch_load_id(batch_id))
 
     def counters_sink(batch: DataFrame, batch_id: int) -> None:
-        write_once(batch, counters_path, batch_load_id(batch_id))
+        write_batch(batch, counters_path, batch_load_id(batch_id))
 
     counters = flagged.groupBy("node").agg(
         F.count(F.lit(1)).alias("lines_read"), F.count_if(F.col("forwarded")).cast("long").alias("packets_forwarded"),
