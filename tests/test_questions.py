@@ -82,3 +82,18 @@ def test_adhoc_reports_errors_per_statement(spark):
     assert any(r.error for r in out)
     ok = [r for r in out if r.error is None and r.row_json is not None]
     assert ok and all(r.row_count >= 1 for r in ok)
+
+
+def test_a_failing_statement_affects_only_itself(spark, tmp_path):
+    """Made-up statements: same column twice, an error while running, a comment at the end, and one that doesn't plan."""
+    spark.range(300).createOrReplaceTempView("numbers")
+    statements = ["SELECT id, id FROM numbers WHERE id = 1", "SELECT CAST('x' || id AS INT) AS n FROM numbers",
+                  "SELECT id FROM numbers -- all of them", "SELECT nothing FROM numbers"]
+    for sql in statements:
+        q.run_statement(spark, sql, str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).collect()
+    by = [[r for r in rows if r.sql == sql] for sql in statements]
+    assert [r.row_json for r in by[0]] == ['{"id":1,"id_2":1}']
+    assert len(by[1]) == 1 and "CAST_INVALID_INPUT" in by[1][0].error
+    assert len(by[2]) == 100 and not any(r.error for r in by[2])
+    assert len(by[3]) == 1 and "nothing" in by[3][0].error

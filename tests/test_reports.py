@@ -31,6 +31,8 @@ CASES = [
     (tp.subscriber_dimension_query, tp.SUBSCRIBER_DIMENSION_SQL, False),
     (tp.alert_feed_query, tp.ALERT_FEED_SQL, False),
     (mp.insert_lag_report_query, mp.INSERT_LAG_REPORT_SQL, True),
+    (mp.stored_table_dedup_query, mp.STORED_TABLE_DEDUP_SQL, False),
+    (mp.anomaly_rate_by_key_query, mp.ANOMALY_RATE_BY_KEY_SQL, False),
 ]
 
 
@@ -80,3 +82,27 @@ def test_readable_bytes(spark):
     got = [r[0] for r in df.select(readable_bytes("n")).collect()]
     assert got == ["0 B", "1.00 B", "1023.00 B", "1.00 KB", "1.50 KB", "1024.00 KB", "1.00 MB", "5.00 GB",
                    "3.00 TB", "2000.00 TB", None]
+
+
+def test_anomaly_rate_counts_repeats_once(spark):
+    anomalies = spark.sql("""select timestamp'2026-03-01 10:00:00' timestamp, 'a' subscriber, 'x' second_party, kind
+                             from values ('spike'), ('spike'), ('new') t(kind)""")
+    stats = spark.sql("""select cast(t as timestamp) timestamp, s subscriber, 'x' second_party from values
+                         ('2026-03-01 10:00:00', 'a'), ('2026-03-01 10:00:30', 'a'), ('2026-03-01 10:01:00', 'a'),
+                         ('2026-03-01 10:01:00', 'a'), ('2026-03-02 00:00:00', 'b') v(t, s)""")
+    rows = {r.subscriber: (r.anomalies, r.active_minutes, r.anomaly_rate)
+            for r in mp.anomaly_rate_by_key(anomalies, stats).collect()}
+    assert rows == {"a": (2, 2, 1.0), "b": (0, 1, 0.0)}
+    only = mp.anomaly_rate_by_key(anomalies, stats.where("false")).collect()
+    assert [(r.anomalies, r.active_minutes, r.anomaly_rate) for r in only] == [(2, 0, None)]
+
+
+def test_reports_take_subscriber_severity_hours_and_limit(spark):
+    from tidepool.operators import reports
+
+    stats = spark.sql("""select timestamp'2026-03-01 12:00:00' - make_interval(0, 0, 0, 0, h) timestamp, s subscriber,
+                         'x' second_party, cast(h as long) bytes from values (0, 'a'), (1, 'a'), (2, 'b'), (5, 'a') t(h, s)""")
+    got = reports.recent_subscriber_stats(stats, "2026-03-01 12:00:00", hours=3, subscriber="a").collect()
+    assert [r.bytes for r in got] == [0, 1]
+    got = reports.recent_subscriber_stats(stats, "2026-03-01 12:00:00", hours=6, limit=3).collect()
+    assert [r.bytes for r in got] == [0, 1, 2]

@@ -6,7 +6,7 @@ Jobs:
 * ``report``   stored tables -> the dashboard table, as Parquet
 * ``capture``  capture-file folder + host cache -> packet messages (JSON lines) and node counts
 * ``stream``   continuous traffic job from Kafka or a folder of topic files, until stopped
-* ``search``   index + search requests -> exact (or approximate) hits, as Parquet
+* ``search``   index + search requests -> hits and the requests that can't be answered, as Parquet
 """
 
 from __future__ import annotations
@@ -56,7 +56,6 @@ def main(argv: list[str] | None = None) -> None:
     search.add_argument("--index", required=True)
     search.add_argument("--requests", required=True)
     search.add_argument("--out", required=True)
-    search.add_argument("--approximate", action="store_true")
 
     args = parser.parse_args(argv)
     spark = _session(args.job)
@@ -94,11 +93,11 @@ def main(argv: list[str] | None = None) -> None:
         for query in queries:
             query.stop()
     elif args.job == "search":
-        from tidepool.operators.search import approximate_search, exact_search
+        from tidepool.operators.search import exact_search, search_errors
 
-        run = approximate_search if args.approximate else exact_search
-        run(spark.read.parquet(args.index), spark.read.parquet(args.requests)).write.mode("overwrite").parquet(
-            args.out)
+        requests = spark.read.parquet(args.requests)
+        exact_search(spark.read.parquet(args.index), requests).write.mode("overwrite").parquet(args.out)
+        search_errors(requests).write.mode("overwrite").parquet(args.out.rstrip("/") + "_errors")
 
 
 if __name__ == "__main__":

@@ -1,30 +1,21 @@
-"""Exact and approximate top-k search of the audio index by text, audio or both.
+"""Exact top-k search of the audio index by text, audio or both.
 
 A request's score for a document is ``sum(weight * cosine) + 1`` over the
 modalities it supplies (text vector against ``text_embedding``, audio vector
 against ``audio_embedding``). A document whose cosine is undefined for a
 supplied modality (a zero vector) is never a hit. Ties are broken by id.
 
-Exact search has two physical strategies. When the request set has a proven
-small bound (at most ``BROADCAST_REQUEST_LIMIT`` requests of two vectors
-each), it is broadcast and every document partition is scored where it lies
-with NumPy matrix products (``mapInPandas``): documents are never shuffled.
-Otherwise it is a block nested loop: documents are hashed into ``B`` blocks
-and requests into ``G`` groups; each document row is sent to every request
-group and each request to every document block, and each (block, group) cell
-is scored in one ``cogroup().applyInPandas`` task. Either way a task emits at
-most ``k`` candidates per request, so no (request, document) pair ever becomes
-a row. The global top-k is a ``row_number`` filter per request over those
-candidates. Block and group sizes bound a task's memory whatever the sizes.
-
-Approximate search is an inverted-file index per modality: k-means centroids
-over the documents' unit vectors, each document filed under its nearest
-centroid, and each request probing only the lists nearest to its vectors.
+Requests are taken in blocks of bounded size. Each block is broadcast and every
+document partition is scored where it lies with NumPy matrix products, keeping
+the best ``k`` per request as its batches pass: documents are never shuffled and
+no (request, document) pair becomes a row. A ``row_number`` filter per request
+over the partitions' candidates gives the final hits.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,9 +27,7 @@ from pyspark.sql import types as T
 DEFAULT_K = 10
 SINGLE_WEIGHT = 0.7
 HYBRID_WEIGHT = 0.5
-DOCS_PER_BLOCK = 5_000
-BROADCAST_REQUEST_LIMIT = 10_000
-REQUESTS_PER_GROUP = 512
+REQUESTS_PER_BLOCK = 1_000
 SCORE_CHUNK = 4096
 TIE_DECIMALS = 12
 
@@ -147,79 +136,47 @@ def _score_cell(docs: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
             cands = best[r] + [(float(row[i]), part_ids[i], start + int(i)) for i in usable]
             cands.sort(key=lambda c: (-c[0], c[1]))
             best[r] = cands[:k]
-    out = []
-    for r, cands in enumerate(best):
-        rid, k = int(reqs["request_id"].iloc[r]), int(ks[r])
-        for score, doc_id, pos in cands:
-            d = docs.iloc[pos]
-            out.append((rid, k, doc_id, score, d["filename"], d["transcription"], d["language"], d["duration"]))
-    return pd.DataFrame(out, columns=[f.name for f in CANDIDATE_SCHEMA.fields])
-
-
-def _cells(n: int, per: int) -> int:
-    return max(1, math.ceil(n / per))
-
-
-def _top_k_per_request(cells: list[pd.DataFrame]) -> pd.DataFrame:
-    """Merge candidate lists of several document batches, keeping each request's best ``k``."""
-    merged = pd.concat(cells, ignore_index=True)
-    if merged.empty:
-        return merged
-    merged = merged.sort_values(["request_id", "score", "id"], ascending=[True, False, True], kind="stable")
-    rank = merged.groupby("request_id").cumcount()
-    return merged[rank < merged["k"]]
-
-
-def _broadcast_search(documents: DataFrame, plan: DataFrame, total: int) -> DataFrame:
-    """Score every document partition in place against a broadcast copy of the (bounded) requests."""
-    spark = documents.sparkSession
-    requests_pdf = plan.toPandas()
-    shared = spark.sparkContext.broadcast(requests_pdf)
-    docs = documents.select("id", *HIT_FIELDS, "text_embedding", "audio_embedding")
+    at = np.array([pos for cands in best for _, _, pos in cands], dtype=np.int64)
+    owner = np.repeat(np.arange(len(reqs)), [len(cands) for cands in best])
+    hits = docs[["id", *HIT_FIELDS]].iloc[at].reset_index(drop=True)
+    hits["score"] = np.array([score for cands in best for score, _, _ in cands], dtype=np.float64)
+    hits["request_id"] = reqs["request_id"].to_numpy()[owner]
+    hits["k"] = ks[owner]
+    return hits[CANDIDATE_SCHEMA.names]
+
+
+def _top_k_per_request(candidates: pd.DataFrame) -> pd.DataFrame:
+    """Each request's best ``k`` candidates."""
+    ordered = candidates.sort_values(["request_id", "score", "id"], ascending=[True, False, True], kind="stable")
+    return ordered[ordered.groupby("request_id").cumcount() < ordered["k"]]
+
+
+def _block_candidates(documents: DataFrame, block: DataFrame) -> DataFrame:
+    """Each document partition's best hits for one block of requests."""
+    shared = documents.sparkSession.sparkContext.broadcast(block.toPandas())
 
     def score_partition(batches):
-        reqs = shared.value
-        cells = [_score_cell(batch, reqs) for batch in batches]
-        if cells:
-            yield _top_k_per_request(cells)
+        best = None
+        for batch in batches:
+            found = _score_cell(batch, shared.value)
+            best = _top_k_per_request(found if best is None else pd.concat([best, found], ignore_index=True))
+        if best is not None:
+            yield best
 
-    return rank_candidates(docs.mapInPandas(score_partition, CANDIDATE_SCHEMA), total)
+    docs = documents.select("id", *HIT_FIELDS, "text_embedding", "audio_embedding")
+    return docs.mapInPandas(score_partition, CANDIDATE_SCHEMA)
 
 
-def exact_search(documents: DataFrame, requests: DataFrame, docs_per_block: int = DOCS_PER_BLOCK,
-                 requests_per_group: int = REQUESTS_PER_GROUP,
-                 broadcast_requests: int = BROADCAST_REQUEST_LIMIT) -> DataFrame:
+def exact_search(documents: DataFrame, requests: DataFrame, requests_per_block: int = REQUESTS_PER_BLOCK) -> DataFrame:
     """Exact top-k hits for every answerable request (columns of ``SEARCH_HIT_SCHEMA``).
 
-    Up to ``broadcast_requests`` requests (a proven size bound: each is at most
-    two vectors) are broadcast and every document partition is scored where it
-    lies, so documents are never shuffled. Larger request sets use the block
-    nested loop, whose memory per task is bounded by the block sizes.
+    ``requests_per_block`` is the average size of a block; the result doesn't depend on it.
     """
     plan = search_plan(requests).where(F.col("error").isNull()).drop("error", "kind")
-    total = documents.count()
-    n_requests = plan.count()
-    if n_requests <= broadcast_requests:
-        return _broadcast_search(documents, plan, total)
-    docs = documents.select("id", *HIT_FIELDS, "text_embedding", "audio_embedding")
-    blocks = _cells(total, docs_per_block)
-    groups = _cells(n_requests, requests_per_group)
-    doc_cells = docs.select(
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("grp"), "*",
-    )
-    req_cells = plan.select(
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-        F.pmod(F.xxhash64("request_id"), F.lit(groups)).alias("grp"), "*",
-    )
-
-    def cell(docs_pdf: pd.DataFrame, reqs_pdf: pd.DataFrame) -> pd.DataFrame:
-        return _score_cell(docs_pdf, reqs_pdf)
-
-    candidates = doc_cells.groupBy("block", "grp").cogroup(req_cells.groupBy("block", "grp")).applyInPandas(
-        cell, CANDIDATE_SCHEMA
-    )
-    return rank_candidates(candidates, total)
+    blocks = max(1, math.ceil(plan.count() / requests_per_block))
+    number = F.pmod(F.xxhash64("request_id"), F.lit(blocks))
+    candidates = [_block_candidates(documents, plan.where(number == block)) for block in range(blocks)]
+    return rank_candidates(reduce(DataFrame.union, candidates), documents.count())
 
 
 def rank_candidates(candidates: DataFrame, total: int) -> DataFrame:
@@ -232,93 +189,6 @@ def rank_candidates(candidates: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _unit(col: str) -> F.Column:
-    """A vector column scaled to unit length (all zeros when it has no direction)."""
-    v = F.coalesce(F.col(col), F.array().cast("array<float>"))
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return F.when(norm > 0, F.transform(v, lambda x: x.cast("double") / norm)).otherwise(
-        F.transform(v, lambda x: F.lit(0.0)))
-
-
-MAX_CLUSTERS = 4096
-TRAIN_PER_LIST = 64
-CANDIDATE_FACTOR = 5
-
-
-def build_ivf(documents: DataFrame, column: str, n_lists: int, total: int, seed: int = 7):
-    """Cluster one vector column's unit vectors with k-means; returns (documents with ``cluster``, centres).
-
-    Documents without a direction for this column are left out of its lists.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    norm = F.aggregate(F.coalesce(F.col(column), F.array().cast("array<float>")), F.lit(0.0),
-                       lambda acc, x: acc + x.cast("double") * x.cast("double"))
-    usable = documents.where(norm > 0)
-    feats = usable.withColumn("_features", array_to_vector(_unit(column)))
-    # centroids are trained on a sample of about TRAIN_PER_LIST documents per list; all documents are then filed
-    fraction = min(1.0, TRAIN_PER_LIST * n_lists / max(total, 1))
-    training = feats if fraction >= 1.0 else feats.sample(fraction=fraction, seed=seed)
-    model = KMeans(k=n_lists, seed=seed, maxIter=20, featuresCol="_features", predictionCol="cluster").fit(training)
-    centres = np.asarray(model.clusterCenters(), dtype=np.float64)
-    norms = np.linalg.norm(centres, axis=1)
-    centres[norms > 0] /= norms[norms > 0][:, None]
-    return model.transform(feats).drop("_features"), centres
-
-
-def approximate_search(documents: DataFrame, requests: DataFrame, n_lists: int | None = None,
-                       probe_fraction: float = 0.34, min_probes: int = 3, seed: int = 7) -> DataFrame:
-    """Top-k hits from the inverted lists nearest to each request, one index per modality.
-
-    Each modality has its own k-means lists (about the square root of the index
-    size, at most ``MAX_CLUSTERS``). A request probes, for each vector it
-    supplies, that modality's ``probe_fraction`` nearest lists (at least
-    ``min_probes``); every document found is scored exactly on all supplied
-    modalities, so only documents filed under unprobed lists can be missed.
-    """
-    total = documents.count()
-    lists = n_lists or max(1, min(MAX_CLUSTERS, int(round(math.sqrt(total)))))
-    lists = max(1, min(lists, total))
-    plan = search_plan(requests).where(F.col("error").isNull()).drop("error", "kind")
-    largest_k = plan.agg(F.max("k")).first()[0] or DEFAULT_K
-    # enough lists that, on average, the examined documents number at least CANDIDATE_FACTOR * k
-    by_size = math.ceil(CANDIDATE_FACTOR * largest_k * lists / max(total, 1))
-    probes = min(lists, max(min_probes, int(math.ceil(probe_fraction * lists)), by_size))
-    fields = ["id", *HIT_FIELDS, "text_embedding", "audio_embedding"]
-    doc_cells, req_cells = [], []
-    for modality, doc_col, req_col in (("text", "text_embedding", "text_vector"),
-                                       ("audio", "audio_embedding", "audio_vector")):
-        clustered, centres = build_ivf(documents, doc_col, lists, total, seed)
-        doc_cells.append(clustered.select(F.lit(modality).alias("modality"), "cluster", *fields))
-        req_cells.append(_probe_lists(plan, req_col, centres, probes, modality))
-    docs = doc_cells[0].unionByName(doc_cells[1])
-    reqs = req_cells[0].unionByName(req_cells[1])
-
-    def cell(docs_pdf: pd.DataFrame, reqs_pdf: pd.DataFrame) -> pd.DataFrame:
-        return _score_cell(docs_pdf, reqs_pdf)
-
-    candidates = docs.groupBy("modality", "cluster").cogroup(reqs.groupBy("modality", "cluster")).applyInPandas(
-        cell, CANDIDATE_SCHEMA
-    )
-    return rank_candidates(candidates.dropDuplicates(["request_id", "id"]), total)
-
-
-def _probe_lists(plan: DataFrame, column: str, centres: np.ndarray, probes: int, modality: str) -> DataFrame:
-    """Requests that supply ``column``, one row per probed list of that modality."""
-    n_lists = centres.shape[0]
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def nearest(vectors: pd.Series) -> pd.Series:
-        q, ok = _unit_rows(list(vectors), centres.shape[1])
-        order = np.argsort(-(q @ centres.T), axis=1, kind="stable")[:, :min(probes, n_lists)]
-        return pd.Series([row.astype(np.int32).tolist() if good else [] for row, good in zip(order, ok)])
-
-    return plan.where(F.col(column).isNotNull()).select(
-        F.lit(modality).alias("modality"), F.explode(nearest(F.col(column))).alias("cluster"), *plan.columns
-    )
-
-
 def search_kind(documents: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
     """Exact hits for the requests of one kind."""
     return exact_search(documents, requests.where(F.col("kind") == kind))

@@ -66,27 +66,22 @@ def register_stored_tables(spark: SparkSession, tables_dir: str) -> None:
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
 
 
-STATEMENTS_PER_JOB = 32
-
-
 def execute_reviewed(spark: SparkSession, reviewed: DataFrame) -> DataFrame:
     """Run each distinct accepted statement once and attach its rows to every question that produced it.
 
     Output: one row per (question, result row), or one row per question whose
     statement failed or returned nothing, with ``row_count`` per statement.
-    Statements run in groups of ``STATEMENTS_PER_JOB``, each group's rows staged
-    in the shared work folder, so plans stay small however many questions
-    there are. A popular question repeats one statement; it runs once.
+    Each statement is a job of its own, so one that fails affects its own
+    questions only. A popular question repeats one statement; it runs once.
     """
     accepted = reviewed.where(F.col("is_valid") == F.lit(True))
-    statements = [r.sql for r in accepted.select("sql").distinct().orderBy("sql").collect()]
     staging = fresh_folder(spark, "generated-sql-results")
-    for start in range(0, len(statements), STATEMENTS_PER_JOB):
-        q.run_statements(spark, statements[start:start + STATEMENTS_PER_JOB]).write.mode("append").parquet(staging)
-    results = spark.read.schema(q.RESULT_SCHEMA).parquet(staging) if statements else q.run_statements(spark, [])
+    for row in accepted.select("sql").distinct().toLocalIterator():
+        q.run_statement(spark, row.sql, staging)
+    spark.createDataFrame([], q.RESULT_SCHEMA).write.mode("append").parquet(staging)
+    results = spark.read.schema(q.RESULT_SCHEMA).parquet(staging)
     counts = results.groupBy("sql").agg(F.count("row_json").alias("row_count"), F.max("error").alias("error"))
-    per_statement = results.select("sql", "row_json").where(F.col("row_json").isNotNull())
-    rows = per_statement
+    rows = results.select("sql", "row_json").where(F.col("row_json").isNotNull())
     answered = accepted.join(counts, "sql", "left").join(rows, "sql", "left")
     return answered.select(
         "question_id", "question", "sql", "is_valid", "warnings", "explanation", "confidence",
