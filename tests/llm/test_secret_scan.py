@@ -43,5 +43,13 @@ def test_widely_copied_values_are_examples(spark):
     assert found[0] == (0, 1) and found[9] == found[10] == (1, 0)
 
 
+def test_paths_dates_and_names_are_no_credentials(spark):
+    plain = ["see www.example.com/2021/05/12/some-long-story", "report-2021-05-12-final", "wiki/The_Quick_Brown_Fox_2019", "IMG20210512_143022.jpg"]
+    keys = ["q7Zt2LmX9vB4kR1s", "9f3a71c04be2d85a", "hooks/T024-x/a8Kd93hQz71LpW0e"]
+    rows = list(enumerate(plain + keys))
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'s' AS source")).collect()}
+    assert found == {i: "" if text in plain else f"bare:0:{len(text)}" for i, text in rows}
+
+
 def test_empty_table(spark):
     assert secret_scan.find_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0

@@ -1,7 +1,8 @@
 """Secret scan: credentials in documents, told apart from widely copied examples by who owns them.
 
 Patterns find credential assignments, access keys and long hexadecimal strings;
-a wider pattern finds any long run of mixed letters and digits. The value of
+a wider pattern finds any long run in which letters and digits change as in a
+random value, not as in a path, a date or words with hyphens. The value of
 each find is hashed, and the corpus-wide number of distinct repositories and
 owners that hold it separates an example that everybody copies from a value
 that one owner alone has and that may well be live.
@@ -22,6 +23,10 @@ BASE_KINDS = [
 ]
 #: Values without a tell-tale word: letters and at least three digits, 16 characters or more.
 BARE_KIND = ("bare", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}", 0, 16)
+#: Parts of a run, between other characters, that are a word, a number or short: what paths, dates and names are made of.
+PLAIN_PART = r"(?<![A-Za-z0-9])(?:[A-Za-z]+|[0-9]+|[A-Za-z0-9]{1,5})(?![A-Za-z0-9])"
+#: Between small letters, capitals and digits.
+CHANGE = r"(?<=[a-z])(?=[A-Z0-9])|(?<=[A-Z])(?=[a-z0-9])|(?<=[0-9])(?=[A-Za-z])"
 SPAN = "array<struct<start:int,rank:int,end:int,value:string>>"
 
 
@@ -46,14 +51,23 @@ def pattern_spans(text: Column, rank: int, pattern: str, group: int, least: int)
     return F.when(text.rlike(pattern), F.aggregate(matches, begin, step)["spans"]).otherwise(nothing)
 
 
+def looks_random(value: Column, least_changes: int = 4) -> Column:
+    """Whether a value has a letter, three digits, and ``least_changes`` between kinds of characters outside its plain parts.
+
+    Of random values of 16 characters about one in 25 has fewer changes if it
+    has no small letters or no capitals; of longer or mixed ones hardly any has.
+    """
+    changes = F.regexp_count(F.regexp_replace(value, PLAIN_PART, ""), F.lit(CHANGE))
+    return (F.regexp_count(value, F.lit("[0-9]")) >= 3) & value.rlike("[A-Za-z]") & (changes >= least_changes)
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
                  owner_col: str = "source", max_owners: int = 1) -> DataFrame:
     """One row per row of ``docs``: id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_examples.
 
     ``spans`` joins ``kind:start:end`` by start, then kind. Spans of the three
     base kinds always stay. A bare value that overlaps none of them is added if
-    at most ``max_owners`` owners hold it and it mixes letters with three
-    digits or more. ``n_live`` counts the spans whose value at most
+    at most ``max_owners`` owners hold it and it looks random. ``n_live`` counts the spans whose value at most
     ``max_owners`` owners hold, ``n_examples`` the others. ``base_sha256`` is
     the digest of the base spans' list. A null text is empty; a null owner or
     repository counts as one of its own. Repeated rows stay, and count as one
@@ -64,8 +78,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bare = pattern_spans(text, len(BASE_KINDS), *BARE_KIND[1:])
     found = docs.select(F.col(id_col).alias("id"), F.col(repository_col).alias("repository"), F.col(owner_col).alias("owner"),
                         F.xxhash64(text_col).alias("digest"), base.alias("base"), bare.alias("bare"))
-    mixed = lambda s: (F.regexp_count(s["value"], F.lit("[0-9]")) >= 3) & s["value"].rlike("[A-Za-z]")
-    free = F.filter("bare", lambda s: mixed(s) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    free = F.filter("bare", lambda s: looks_random(s["value"]) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     # the span of rank -1 stands for the document itself, so that one without secrets keeps its row
     itself = F.array(F.struct(F.lit(0).alias("start"), F.lit(-1).alias("rank"), F.lit(0).alias("end"), F.lit(None).cast("string").alias("value")))
     spans = kept(found.select("id", "repository", "owner", "digest", F.explode(F.concat(itself.cast(SPAN), "base", free)).alias("span"))
