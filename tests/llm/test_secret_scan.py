@@ -33,7 +33,7 @@ def test_base_spans_equal_a_plain_search(spark):
     spans = {r.doc_id: r.spans for r in found}
     assert all(set(filter(None, row[4].split(","))) <= set(spans[row[0]].split(",")) for row in expected)
     assert spans[5] == f"bare:5:{5 + len(BARE)}"
-    assert spans[6] == spans[7] == "", "a bare value that two owners hold is an example"
+    assert spans[6] == spans[7] == "", "a bare value made of sequences is an example"
 
 
 def test_widely_copied_values_are_examples(spark):
@@ -43,6 +43,14 @@ def test_widely_copied_values_are_examples(spark):
     assert found[0] == (0, 1) and found[9] == found[10] == (1, 0)
 
 
+def test_repositories_and_owners_decide_together(spark):
+    hot, few = "q7Zt2LmX9vB4kR1s", "Hd83kQz0pW5nYt6a"
+    rows = [(i, f"{hot} in one source", "hot") for i in range(40)] + [(50, f"{few} here", "a"), (51, f"{few} there", "b")]
+    found = {r.doc_id: (r.spans, r.n_live) for r in secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[0] == ("", 0), "forty copies in one source are an example"
+    assert found[50] == found[51] == ("bare:0:16", 1), "two documents of different sources still share a live value"
+
+
 def test_paths_dates_and_names_are_no_credentials(spark):
     plain = ["see www.example.com/2021/05/12/some-long-story", "report-2021-05-12-final", "wiki/The_Quick_Brown_Fox_2019", "IMG20210512_143022.jpg"]
     keys = ["q7Zt2LmX9vB4kR1s", "9f3a71c04be2d85a", "hooks/T024-x/a8Kd93hQz71LpW0e"]

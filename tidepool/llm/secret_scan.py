@@ -3,9 +3,9 @@
 Patterns find credential assignments, access keys and long hexadecimal strings;
 a wider pattern finds any long run in which letters and digits change as in a
 random value, not as in a path, a date or words with hyphens. The value of
-each find is hashed, and the corpus-wide number of distinct repositories and
-owners that hold it separates an example that everybody copies from a value
-that one owner alone has and that may well be live.
+each find is hashed, and the corpus-wide numbers of distinct repositories and
+owners that hold it separate an example that is copied far and wide from a value
+that only a few have and that may well be live.
 """
 
 from __future__ import annotations
@@ -62,14 +62,16 @@ def looks_random(value: Column, least_changes: int = 4) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repository_col: str = "doc_id",
-                 owner_col: str = "source", max_owners: int = 1) -> DataFrame:
+                 owner_col: str = "source", max_spread: int = 16) -> DataFrame:
     """One row per row of ``docs``: id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_examples.
 
     ``spans`` joins ``kind:start:end`` by start, then kind. Spans of the three
     base kinds always stay. A bare value that overlaps none of them is added if
-    at most ``max_owners`` owners hold it and it looks random. ``n_live`` counts the spans whose value at most
-    ``max_owners`` owners hold, ``n_examples`` the others. ``base_sha256`` is
-    the digest of the base spans' list. A null text is empty; a null owner or
+    it looks random and is live. A value is live while the number of its
+    repositories times that of its owners is at most ``max_spread``: one owner
+    may use it in many places, and a text may have been copied once or twice.
+    ``n_live`` counts the spans with such values, ``n_examples`` the others.
+    ``base_sha256`` is the digest of the base spans' list. A null text is empty; a null owner or
     repository counts as one of its own. Repeated rows stay, and count as one
     repository. Other columns of ``docs`` are ignored.
     """
@@ -89,11 +91,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               .groupBy("value_hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
               .groupBy("value_hash").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners")))
     judged = spans.join(owners, "value_hash", "left")
-    live = F.col("owners") <= max_owners
+    live = F.col("repositories") * F.col("owners") <= max_spread
     stays = (F.col("rank") >= 0) & ((F.col("rank") < len(BASE_KINDS)) | live)
     names = F.array(*(F.lit(kind[0]) for kind in [*BASE_KINDS, BARE_KIND]))
     listed = lambda condition: F.array_join(F.transform(
-        F.sort_array(F.collect_set(F.when(condition, F.struct("start", "rank", "end", "owners")))),
+        F.sort_array(F.collect_set(F.when(condition, F.struct("start", "rank", "end")))),
         lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
     number = lambda condition: F.size(F.collect_set(F.when(condition, F.struct("start", "rank")))).cast("long")
     return (judged.groupBy("id", "repository", "owner", "digest").agg(
