@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.llm import (
+    byte_bpe,
     context_mixing,
     decontaminate,
+    lexical_search,
     license_scan,
     near_duplicates,
     nearest,
@@ -75,3 +80,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How probable a language model learnt from most documents finds each text."""
     return context_mixing.score_documents(table(spark, folder, "documents"))
+
+
+def documents_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of its token ids and of what they decode to.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.tiktoken``; by default it is the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokens = byte_bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), tokens)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2(byte_bpe.decoded(F.col("ids"), tokens), 256).alias("decoded_sha256"))
