@@ -128,3 +128,57 @@ def test_alert_line(spark):
     stamp = int(dt.datetime(2026, 3, 1, 0, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert line == ("ANOMALY[HIGH] TRAFFIC_SPIKE: tv->host | Traffic 4.1x above baseline (412 bytes vs 100 bytes avg)"
                     f" (score: 4.13, current: 412, baseline: 100.1) - {stamp}")
+
+
+def _evidence_by_hand(packets):
+    """The evidence of every anomaly, from single packets and a row-by-row detector."""
+    parts: dict = {}
+    for p in packets:
+        end = p.arrival_ts.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
+        window = parts.setdefault((p.subscriber, p.second_party), {}).setdefault(end, {})
+        count = window.setdefault((p.traffic_type, p.protocols or ""), [0, 0])
+        count[0] += 1
+        count[1] += p.frame_len or 0
+    total = lambda window: sum(size for _, size in window.values())
+    for key, windows in parts.items():
+        ends = sorted(windows)
+        for at, end in enumerate(ends):
+            frame = ends[max(at - 10, 0):at]
+            n, x = len(frame), total(windows[end])
+            mean = sum(total(windows[e]) for e in frame) / n if n else 0
+            kinds = [kind for kind, fires in (("TRAFFIC_SPIKE", n >= 3 and mean > 0 and x / mean >= 3), ("NEW_CONNECTION", n == 3 and x > 1000),
+                                              ("TRAFFIC_DROP", n >= 3 and mean > 1000 and x < mean * 0.1)) if fires]
+            for part in {p for e in (*frame, end) for p in windows[e]}:
+                before = sum(windows[e].get(part, (0, 0))[1] for e in frame)
+                for kind in kinds:
+                    yield (end, *key, kind, *part, *windows[end].get(part, (0, 0)), round(before / n, 6))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_evidence_equals_a_reading_of_single_packets(spark, folder):
+    packets = tp.enriched_packets(spark, data_dir(folder)).select(
+        "arrival_ts", "subscriber", "second_party", "traffic_type", "protocols", "frame_len").collect()
+    got = sorted((*r[:8], round(r.baseline_bytes, 6)) for r in tp.anomaly_evidence_query(spark, data_dir(folder)).collect())
+    assert got == sorted(_evidence_by_hand(packets)) and got
+
+
+def test_evidence_adds_up_to_the_anomaly(spark):
+    sums: dict = {}
+    for r in tp.anomaly_evidence_query(spark, data_dir("sf0.01")).collect():
+        total = sums.setdefault(r[:4], [0, 0.0])
+        total[0] += r.bytes
+        total[1] += r.baseline_bytes
+    found = tp.detect_anomalies_query(spark, data_dir("sf0.01")).collect()
+    assert len(sums) == len(found)
+    for a in found:
+        current, baseline = sums[a.timestamp, a.subscriber, a.second_party, a.anomaly_type]
+        assert current == a.current_value
+        assert a.anomaly_type == "NEW_CONNECTION" or baseline == pytest.approx(a.baseline_value)
+
+
+def test_other_thresholds(spark):
+    stats = _stats(spark, [100, 100, 150, 100, 5000])
+    low = anomalies.Thresholds(history=2, min_samples=2, spike_medium=1.5, spike_high=2, spike_critical=100, new_connection_bytes=120)
+    found = anomalies.detect_anomalies(stats, low).orderBy("timestamp", "anomaly_type").collect()
+    assert [(r.timestamp.minute, r.anomaly_type, r.severity) for r in found] == [
+        (3, "NEW_CONNECTION", "LOW"), (3, "TRAFFIC_SPIKE", "MEDIUM"), (5, "NEW_CONNECTION", "LOW"), (5, "TRAFFIC_SPIKE", "HIGH")]

@@ -158,11 +158,12 @@ def test_text_after_an_object_is_refused(spark):
     from tidepool.operators.packets import packet_parse
 
     def outcomes(body):
-        return [body, body + body, body + " x }", body + "," + body, body + "] }", " " + body + "\n"]
+        return [body, body + body, body + " x }", body + "," + body, body + "] }", " " + body + "\n",
+                body + ',"x":2', body + ',"object":' + body, body + "}", body + '],"x":[{}', body + ",{}]", body + "," + body + "] x"]
 
     lines = spark.createDataFrame(list(enumerate(outcomes('{"layers":{"ip":{}}}'))), "line_id long, line string")
     triage = capture.capture_line_triage(lines.selectExpr("*", "'n' as node")).orderBy("line_id").collect()
-    assert [row.outcome for row in triage] == ["kept", *["not_json"] * 4, "kept"]
+    assert [row.outcome for row in triage] == ["kept", *["not_json"] * 4, "kept", *["not_json"] * 6]
     topic = spark.createDataFrame(list(enumerate(outcomes('{"timestamp":"1","frameLen":1}'))), "msg_offset long, value string")
     parsed = packet_parse(topic.selectExpr("*", "timestamp_seconds(0) as arrival_ts"))
     assert sorted(row.msg_offset for row in parsed.collect()) == [0, 5]

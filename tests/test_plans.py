@@ -52,3 +52,11 @@ def test_capture_parses_each_line_once(spark):
 def test_search_plans_have_no_cross_join(spark):
     plan = _plan(ap.audio_search_job_query(spark, data_dir("odd")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_evidence_reads_the_topic_once(spark):
+    evidence = tp.anomaly_evidence_query(spark, data_dir("sf0.01"))
+    evidence.collect()
+    plan = _plan(evidence).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "arrival_ts" in line]) == 1

@@ -7,8 +7,8 @@ a filter on a generator's output cannot be pushed below the generator, and the
 parse runs once per row inside the same code-generated stage.
 
 ``from_json`` stops reading where the first value ends, so ``{...} more text``
-would pass. ``with_object`` therefore parses the text as a member of a larger
-object and asks for the member after it.
+would pass. ``with_object`` therefore parses the text as the first of two array
+elements and asks for the second, which no text behind the object can stand in for.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
 _AFTER = "tidepool_after_object"
-_OPTIONS = {"columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_OPTIONS = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -29,10 +28,8 @@ def with_parsed(df: DataFrame, expr: Column, name: str) -> DataFrame:
 
 def with_object(df: DataFrame, text: Column, schema: T.StructType, name: str) -> DataFrame:
     """``df`` plus column ``name``: ``text`` read by ``schema``, or null unless it is one JSON object and nothing else."""
-    whole = T.StructType([
-        T.StructField("object", schema), T.StructField(_AFTER, T.BooleanType()), T.StructField(_CORRUPT, T.StringType()),
-    ])
-    member = F.concat(F.lit('{"object":'), text, F.lit(f',"{_AFTER}":true}}'))
-    df = with_parsed(df, F.from_json(member, whole, _OPTIONS), name)
-    sound = F.col(f"{name}.{_CORRUPT}").isNull() & F.col(f"{name}.{_AFTER}")
-    return df.withColumn(name, F.when(sound, F.col(f"{name}.object")))
+    element = T.StructType([*schema.fields, T.StructField(_AFTER, T.BooleanType())])
+    elements = F.concat(F.lit("["), text, F.lit(f',{{"{_AFTER}":true}}]'))
+    df = with_parsed(df, F.from_json(elements, T.ArrayType(element), _OPTIONS), name)
+    sound = (F.size(name) == 2) & F.get(name, F.lit(1))[_AFTER]
+    return df.withColumn(name, F.when(sound, F.get(name, F.lit(0))))

@@ -45,6 +45,14 @@ def subscriber_window_stats(enriched: DataFrame, time_col: str = "arrival_ts") -
     )
 
 
+def window_parts(enriched: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
+    """``subscriber_window_stats`` split by direction and protocol stack (null as ''): packets and bytes."""
+    return enriched.groupBy(
+        window_end(F.col(time_col), MINUTE).alias("window_end"), "subscriber", "second_party", "traffic_type",
+        F.coalesce("protocols", F.lit("")).alias("protocol"),
+    ).agg(F.count(F.lit(1)).alias("packets"), F.sum(F.coalesce(F.col("frame_len").cast("long"), F.lit(0))).alias("bytes"))
+
+
 def global_window_stats(enriched: DataFrame, time_col: str = "arrival_ts") -> DataFrame:
     """One row per (window_end, second_party) of the 600 s / 30 s sliding windows."""
     return sliding_stats_from_panes(pane_stats(enriched, ["second_party"], time_col))

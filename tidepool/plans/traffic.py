@@ -129,6 +129,11 @@ def detect_anomalies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.anomalies_from_baseline(_baseline(spark, tables_dir))
 
 
+def anomaly_evidence_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which directions and protocols made each anomaly's minute differ from its baseline."""
+    return anomalies.anomaly_evidence(enriched_packets(spark, tables_dir))
+
+
 def zscore_anomalies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.zscore_anomalies(_baseline(spark, tables_dir))
 
