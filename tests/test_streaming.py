@@ -188,7 +188,7 @@ def test_loads_with_equal_offset_statistics_both_stay(spark, tmp_path):
              for offsets in ([0, 3, 4, 7], [0, 2, 5, 7])}
     assert len(loads) == 2
     stored = read_table(spark, str(tmp_path), "subscriber_stats")
-    assert {row.load_id for row in stored.select("load_id").distinct().collect()} <= loads
+    assert {row.load_id for row in stored.select("load_id").distinct().collect()} == loads
     quarantined = read_table(spark, str(tmp_path), "quarantine").count()
     assert quarantined + tp.parsed_packets(spark, source).where("msg_offset in (0,2,3,4,5,7)").count() >= 6
 

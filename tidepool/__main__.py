@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--load-id", default=None)
 
     report = jobs.add_parser("report", help="write the dashboard report")
-    report.add_argument("--tables", required=True, help="folder holding subscriber_stats and traffic_anomalies")
+    report.add_argument("--tables", required=True, nargs="+", help="folders holding subscriber_stats and traffic_anomalies, read as one")
     report.add_argument("--as-of", required=True, help="UTC time, e.g. 2026-03-01T18:00:00")
     report.add_argument("--out", required=True)
 
@@ -67,11 +67,10 @@ def main(argv: list[str] | None = None) -> None:
         print(traffic_batch_load(spark, topic, spark.read.parquet(args.subscribers), args.out, args.load_id))
     elif args.job == "report":
         from tidepool.operators.reports import dashboard_report
-        from tidepool.sources.tables import read_table
+        from tidepool.sources.sinks import stored_rows
 
-        stats = read_table(spark, args.tables, "subscriber_stats")
-        anomalies = read_table(spark, args.tables, "traffic_anomalies")
-        dashboard_report(stats, anomalies, as_of=args.as_of).write.mode("overwrite").parquet(args.out)
+        stored = [stored_rows(spark, table, *args.tables) for table in ("subscriber_stats", "traffic_anomalies")]
+        dashboard_report(*stored, as_of=args.as_of).write.mode("overwrite").parquet(args.out)
     elif args.job == "capture":
         from tidepool.operators.capture import forward_lines, node_counts
         from tidepool.sources.capture_files import publish_messages, read_capture_files

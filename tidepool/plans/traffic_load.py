@@ -18,17 +18,19 @@ re-running over the same messages is recognised as the same load.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators import anomalies, enrich, packets, windows
+from tidepool.operators import anomalies, enrich, packets, reports, windows
 from tidepool.session import fresh_folder, scratch_folder
 from tidepool.sources import sinks
 from tidepool.sources.tables import read_table
 
+DASHBOARD_AS_OF = dt.datetime(2026, 3, 2, 12, 0, 0)
 STAGED_COLUMNS = ["msg_offset", "arrival_ts", "packet_time", "frame_len", "protocols", "subscriber", "second_party"]
 
 
@@ -44,17 +46,19 @@ def load_id_of(topic: DataFrame) -> str:
     return hashlib.sha256(":".join(map(str, row)).encode()).hexdigest()[:16]
 
 
-def stage_messages(topic: DataFrame, dimension: DataFrame, path: str) -> None:
-    """Parse and attribute every message once and write the result (accepted and rejected rows) to ``path``."""
+def stage_messages(topic: DataFrame, dimension: DataFrame, path: str) -> DataFrame:
+    """Parse and attribute every message once and write the result (accepted and rejected rows) to ``path``; returns the written rows."""
     parsed = packets.parse_messages(topic)
     attributed = enrich.subscriber_enrichment(parsed, dimension)
     accepted = F.col("reject_reason").isNull()
-    attributed.select(
+    staged = attributed.select(
         *STAGED_COLUMNS,
         F.when(~accepted, F.col("value")).alias("value"),
         "reject_reason",
         F.when(accepted, F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
-    ).write.mode("overwrite").partitionBy("status").parquet(path)
+    )
+    staged.write.mode("overwrite").partitionBy("status").parquet(path)
+    return topic.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def traffic_batch_load(spark: SparkSession, topic: DataFrame, subscribers: DataFrame, out_dir: str,
@@ -68,8 +72,7 @@ def traffic_batch_load(spark: SparkSession, topic: DataFrame, subscribers: DataF
     """
     load_id = load_id or load_id_of(topic)
     with scratch_folder(spark, f"traffic-load-{load_id}") as stage:
-        stage_messages(topic, enrich.subscriber_dimension(subscribers), os.path.join(stage, "messages"))
-        staged = spark.read.parquet(os.path.join(stage, "messages"))
+        staged = stage_messages(topic, enrich.subscriber_dimension(subscribers), os.path.join(stage, "messages"))
 
         good = staged.where(F.col("status") == "accepted")
         if exclude_protocols:
@@ -113,3 +116,21 @@ def traffic_batch_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = read_table(spark, tables_dir, "packet_messages")
     load_id = traffic_batch_load(spark, topic, read_table(spark, tables_dir, "subscribers"), out_dir)
     return sinks.read_load(spark, out_dir, "subscriber_stats", load_id)
+
+
+def traffic_dashboard_job(spark: SparkSession, topic: DataFrame, subscribers: DataFrame, out_dir: str, earlier_dirs: list[str],
+                          as_of: dt.datetime | str = DASHBOARD_AS_OF, hours: float = 24) -> DataFrame:
+    """Load ``topic`` into ``out_dir``, then report on everything stored there and in ``earlier_dirs``.
+
+    Loading the same messages again changes nothing, and earlier rows are only
+    read, so a repeated run returns the same rows.
+    """
+    traffic_batch_load(spark, topic, subscribers, out_dir)
+    stored = [sinks.stored_rows(spark, table, out_dir, *earlier_dirs) for table in ("subscriber_stats", "traffic_anomalies")]
+    return reports.dashboard_report(*stored, as_of, hours)
+
+
+def traffic_dashboard_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard after the whole topic was loaded beside the rows that are already stored."""
+    return traffic_dashboard_job(spark, read_table(spark, tables_dir, "packet_messages"), read_table(spark, tables_dir, "subscribers"),
+                                 fresh_folder(spark, "stored-tables"), [tables_dir])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.session import ensure_settings
@@ -22,3 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` in ``folder``."""
     ensure_settings(spark)
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_table_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or ``None`` if nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import capture, enrich, packets, running
 from tidepool.session import fresh_folder
-from tidepool.sources.tables import read_table, table_path
+from tidepool.sources.tables import read_table, read_table_if_exists, table_path
 from tidepool.streaming import progress
 from tidepool.streaming.jobs import topic_partitions
-from tidepool.streaming.topic import batch_load_id, capture_line_stream, file_topic_stream, read_table_if_exists, write_batch
+from tidepool.streaming.topic import batch_load_id, capture_line_stream, file_topic_stream, write_batch
 from tidepool.streaming.traffic import _start, prepare_streaming
 
 # feed -> (keys of its totals, columns copied from the packet)
