@@ -6,6 +6,7 @@ Jobs:
 * ``report``   stored tables -> the dashboard table, as Parquet
 * ``capture``  capture-file folder + host cache -> packet messages (JSON lines) and node counts
 * ``stream``   continuous traffic job from Kafka or a folder of topic files, until stopped
+* ``index``    upload folder -> documents of the search index and rejects; with ``--watch``, continuously
 * ``search``   index + search requests -> hits and the requests that can't be answered, as Parquet
 """
 
@@ -52,6 +53,12 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--out", required=True)
     stream.add_argument("--partitions", type=int, required=True, help="how many partitions the topic has")
 
+    index = jobs.add_parser("index", help="index the audio files of an upload folder")
+    index.add_argument("--uploads", required=True, help="folder of uploaded files")
+    index.add_argument("--metadata", default=None, help="Parquet table of the uploads' form metadata (path, metadata)")
+    index.add_argument("--out", required=True, help="folder of the index and its rejects")
+    index.add_argument("--watch", action="store_true", help="go on with files that arrive later, until stopped")
+
     search = jobs.add_parser("search", help="answer search requests against the audio index")
     search.add_argument("--index", required=True)
     search.add_argument("--requests", required=True)
@@ -91,6 +98,12 @@ def main(argv: list[str] | None = None) -> None:
         spark.streams.awaitAnyTermination()
         for query in queries:
             query.stop()
+    elif args.job == "index":
+        from tidepool.streaming.audio import start_audio_index, upload_stream
+
+        metadata = spark.read.parquet(args.metadata) if args.metadata else None
+        trigger = {"processingTime": "60 seconds"} if args.watch else None
+        start_audio_index(spark, upload_stream(spark, args.uploads, metadata), args.out, trigger).awaitTermination()
     elif args.job == "search":
         from tidepool.operators.search import exact_search, search_errors
 
