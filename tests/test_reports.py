@@ -28,6 +28,8 @@ CASES = [
     (rp.todays_spikes_query, rp.TODAYS_SPIKES_SQL, False),
     (rp.destinations_by_packets_query, rp.DESTINATIONS_BY_PACKETS_SQL, True),
     (rp.total_usage_query, rp.TOTAL_USAGE_SQL, True),
+    (rp.subscriber_report_job_query, rp.SUBSCRIBER_REPORT_JOB_SQL, False),
+    (rp.spike_threshold_backtest_query, rp.SPIKE_THRESHOLD_BACKTEST_SQL, False),
     (tp.subscriber_dimension_query, tp.SUBSCRIBER_DIMENSION_SQL, False),
     (tp.alert_feed_query, tp.ALERT_FEED_SQL, False),
     (mp.insert_lag_report_query, mp.INSERT_LAG_REPORT_SQL, True),
@@ -106,3 +108,36 @@ def test_reports_take_subscriber_severity_hours_and_limit(spark):
     assert [r.bytes for r in got] == [0, 1]
     got = reports.recent_subscriber_stats(stats, "2026-03-01 12:00:00", hours=6, limit=3).collect()
     assert [r.bytes for r in got] == [0, 1, 2]
+
+
+def test_subscriber_report_equals_a_sort_per_subscriber(spark):
+    from tidepool.operators import reports
+
+    stats = spark.range(3000).selectExpr(
+        "timestamp'2026-03-01 12:00:00' - make_interval(0, 0, 0, 0, 0, 0, (id * 7) % 500) as timestamp", "if(id % 50 = 0, 'tv', 'unknown') as subscriber",
+        "concat('x', id % 3) as second_party", "id % 11 as bytes")
+    found = spark.sql("""select timestamp'2026-03-01 11:00:00' timestamp, d detection_time, s subscriber, 'x' second_party, 'NEW' anomaly_type,
+                         v severity, cast(5 as long) current_value from values (timestamp'2026-03-01 11:01:00', 'tv', 'LOW'),
+                         (timestamp'2026-03-01 11:02:00', 'tv', 'HIGH'), (timestamp'2026-03-01 11:00:00', 'alone', 'LOW') t(d, s, v)""")
+    report = reports.subscriber_report(stats, found, "2026-03-01 12:00:00", limit=40).collect()
+    for subscriber in ("tv", "unknown"):
+        rows = [r for r in stats.collect() if r.subscriber == subscriber]
+        want = sorted(((-r.timestamp.timestamp(), r.second_party, r.bytes) for r in rows))[:40]
+        got = sorted((r for r in report if (r.subscriber, r.section) == (subscriber, "statistics")), key=lambda r: r["rank"])
+        assert [(-r.timestamp.timestamp(), r.second_party, r.bytes) for r in got] == want
+    anomalies = sorted((r.subscriber, r["rank"], r.severity) for r in report if r.section == "anomalies")
+    assert anomalies == [("alone", 1, "LOW"), ("tv", 1, "HIGH"), ("tv", 2, "LOW")]
+    low = reports.subscriber_report(stats, found, "2026-03-01 12:00:00", severity="LOW").where("section = 'anomalies'")
+    assert sorted((r.subscriber, r["rank"]) for r in low.collect()) == [("alone", 1), ("tv", 1)]
+
+
+def test_backtest_boundaries_and_repeated_inserts(spark):
+    from tidepool.operators.anomalies import spike_threshold_backtest
+
+    minute = "timestamp'2026-03-01 23:57:30' + make_interval(0, 0, 0, 0, 0, m)"
+    stored = spark.sql(f"""select {minute} timestamp, 'a' subscriber, 'x' second_party, cast(b as long) bytes, {minute} last_seen
+                           from values (0, 100), (1, 100), (2, 100), (3, 250), (3, 50), (4, 301) t(m, b)""")
+    want = {(2.0, 1): (3, 0), (2.0, 2): (2, 2), (3.0, 1): (3, 0), (3.0, 2): (2, 1), (3.1, 1): (3, 0), (3.1, 2): (2, 0)}
+    for rows in (stored, stored.unionByName(stored)):
+        got = {(r.threshold, r.day.day): (r.windows, r.spikes) for r in spike_threshold_backtest(rows, (3.1, 2, 3)).collect()}
+        assert got == want

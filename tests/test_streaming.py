@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -79,12 +80,12 @@ def test_traffic_streams_equal_batch_with_a_slow_partition(spark, tmp_path):
     assert st.read_output(spark, out_dir, st.MINUTE_TABLE).count() == 0
     _deliver(files[2:4], inbox)
     run_available()
-    st.close_input(spark, out_dir, partitions=2)
+    st.close_input(spark, out_dir)
     assert st.read_output(spark, out_dir, "subscriber_stats").count() > 0
     _deliver(files[4:], inbox)  # more input after the end was closed
     run_available()
-    st.close_input(spark, out_dir, partitions=2)
-    st.close_input(spark, out_dir, partitions=2)
+    st.close_input(spark, out_dir)
+    st.close_input(spark, out_dir)
 
     minute = tp.subscriber_window_stats_query(spark, source)
     assert _rows(st.read_output(spark, out_dir, st.MINUTE_TABLE), minute.columns) == _rows(minute, minute.columns)
@@ -99,6 +100,29 @@ def test_traffic_streams_equal_batch_with_a_slow_partition(spark, tmp_path):
     assert rejects == read_table(spark, source, "packet_messages").count() - tp.parsed_packets(spark, source).count()
 
 
+def test_a_silent_partition_does_not_hold_back_the_others(spark, tmp_path):
+    inbox, out_dir = str(tmp_path / "inbox"), str(tmp_path / "out")
+    os.makedirs(inbox)
+    dimension = spark.createDataFrame([], "ip string, subscriber string, machine_id string, mac string")
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def send(name, partition, minutes):  # made-up packets of ten bytes, one a minute
+        at = [start + dt.timedelta(minutes=m, seconds=5) for m in minutes]
+        pq.write_table(pa.table({
+            "msg_offset": pa.array(minutes, pa.int64()), "msg_partition": pa.array([partition] * len(at), pa.int32()), "topic": ["t"] * len(at),
+            "arrival_ts": pa.array(at, pa.timestamp("us", "UTC")), "value": ['{"timestamp":"1","frameLen":10}'] * len(at)}), f"{inbox}/{name}.parquet")
+        st.start_ingest(spark, file_topic_stream(spark, inbox), dimension, out_dir).awaitTermination()
+        st.start_windows(spark, out_dir, partitions=2, idle_seconds=300).awaitTermination()
+        return {(r.window_end - start.replace(tzinfo=None)).seconds // 60: r.bytes for r in st.read_output(spark, out_dir, st.MINUTE_TABLE).collect()}
+
+    assert send("a", 0, range(20)) == {m + 1: 10 for m in range(14)}  # all but the last five minutes, though partition 1 never spoke
+    # minutes 12 and 13 are closed: partition 1's packets from then count in the first open window
+    assert send("b", 1, range(12, 30)) == {m + 1: 10 for m in range(14)} | {15: 40} | {
+        m + 1: 20 if m < 20 else 10 for m in range(15, 24)}
+    st.close_input(spark, out_dir)
+    assert sum(r.bytes for r in st.read_output(spark, out_dir, "subscriber_stats").collect()) == 10 * (20 + 18)
+
+
 def test_continuous_job_stores_closed_windows(spark, tmp_path):
     source = data_dir("odd")
     files = _two_partitions(f"{source}/packet_messages.parquet", str(tmp_path / "all"))
@@ -126,7 +150,7 @@ def test_running_totals_stream_equals_batch(spark, tmp_path):
         topic = file_topic_stream(spark, inbox, max_files_per_trigger=1)
         secondary.start_totals_ingest(spark, topic, dimension, out_dir).awaitTermination()
         secondary.start_running_totals(spark, out_dir, partitions=2).awaitTermination()
-        secondary.close_running_totals(spark, out_dir, partitions=2)
+        secondary.close_running_totals(spark, out_dir)
     streamed = spark.read.parquet(os.path.join(out_dir, "running_subscriber_protocol"))
     batch = tp.running_subscriber_protocol_query(spark, source)
     columns = ["msg_offset", "packet_count", "total_bytes"]

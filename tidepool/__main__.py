@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--subscribers", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--partitions", type=int, required=True, help="how many partitions the topic has")
+    stream.add_argument("--idle-seconds", type=float, default=300.0, help="how long windows wait for a silent partition")
 
     index = jobs.add_parser("index", help="index the audio files of an upload folder")
     index.add_argument("--uploads", required=True, help="folder of uploaded files")
@@ -94,7 +95,8 @@ def main(argv: list[str] | None = None) -> None:
             topic = kafka_topic_stream(spark, args.kafka, args.kafka_topic)
         else:
             topic = file_topic_stream(spark, args.topic_folder)
-        queries = start_traffic_job(spark, topic, spark.read.parquet(args.subscribers), args.out, args.partitions)
+        queries = start_traffic_job(spark, topic, spark.read.parquet(args.subscribers), args.out, args.partitions,
+                                    idle_seconds=args.idle_seconds)
         spark.streams.awaitAnyTermination()
         for query in queries:
             query.stop()

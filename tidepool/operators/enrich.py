@@ -8,7 +8,9 @@ and the packet side is never shuffled for the lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +30,9 @@ EXCLUDED_PROTOCOL_STACKS = [
 
 UNKNOWN = "unknown"
 
+# Beginnings of the addresses that count as local.
+LOCAL_PREFIXES = ["192.168.", "10.", "172."]
+
 
 def subscriber_dimension(entries: DataFrame) -> DataFrame:
     """One row per distinct IP; the entry with the largest ``entry_id`` wins.
@@ -120,3 +125,28 @@ def protocol_exclusion(packets: DataFrame) -> DataFrame:
 def known_subscriber_traffic(enriched: DataFrame) -> DataFrame:
     """Keep packets attributed to a subscriber other than exactly ``unknown``."""
     return enriched.where(F.col("subscriber") != F.lit(UNKNOWN))
+
+
+def subscriber_map_audit(packets: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Local addresses that the subscriber map lacks (``unlisted``) or lists with another MAC (``other_mac``).
+
+    One row per (ip, mac) seen at either end of a packet, with its packets, bytes and
+    first and last time. A packet with the same pair at both ends counts once. MACs
+    are compared and shown in lower case; a packet without one shows ``''`` and
+    can only be unlisted. Packets are summed before the map is joined.
+    """
+    def end(side: str) -> Column:
+        return F.struct(F.col(f"{side}_ip").alias("ip"), F.lower(F.coalesce(f"{side}_mac", F.lit(""))).alias("mac"))
+
+    def is_local(pair: Column) -> Column:
+        return reduce(Column.__or__, (pair["ip"].startswith(prefix) for prefix in LOCAL_PREFIXES))
+
+    ends = F.array_distinct(F.filter(F.array(end("source"), end("dest")), is_local))
+    seen = packets.select(F.explode(ends).alias("end"), "frame_len", "packet_time").groupBy("end.ip", "end.mac").agg(
+        F.count(F.lit(1)).alias("packets"), F.sum(F.coalesce(F.col("frame_len").cast("long"), F.lit(0))).alias("bytes"),
+        F.min("packet_time").alias("first_seen"), F.max("packet_time").alias("last_seen"))
+    listed = dimension.select("ip", "subscriber", F.lower(F.coalesce("mac", F.lit(""))).alias("listed_mac"))
+    finding = F.when(F.col("listed_mac").isNull(), F.lit("unlisted")).when(
+        (F.col("mac") != "") & (F.col("mac") != F.col("listed_mac")), F.lit("other_mac"))
+    return seen.join(listed, "ip", "left").withColumn("finding", finding).where("finding is not null").select(
+        "ip", "mac", "finding", "subscriber", "listed_mac", "packets", "bytes", "first_seen", "last_seen")

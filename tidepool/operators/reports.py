@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import readable_bytes
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 1, 18, 0, 0)
+SHARES = 64
 SEVERITY_ORDER = ["CRITICAL", "HIGH", "MEDIUM", "LOW"]
 
 
@@ -174,8 +175,6 @@ def anomaly_breakdown(anomalies: DataFrame, as_of=DEFAULT_AS_OF, hours: float =
 
 def dashboard_report(stats: DataFrame, anomalies: DataFrame, as_of=DEFAULT_AS_OF, hours: float = 24) -> DataFrame:
     """The summary dashboard: top subscribers, top destinations and severities, one lookback, one table."""
-    from pyspark.sql import Window
-
     def numbered(df: DataFrame, section: str, label: str, total: Column, rows: str, distinct: str,
                  order: list[Column]) -> DataFrame:
         w = Window.orderBy(*order)
@@ -201,6 +200,31 @@ def dashboard_report(stats: DataFrame, anomalies: DataFrame, as_of=DEFAULT_AS_OF
                       "row_count", "distinct_count")
 
 
+def subscriber_report(stats: DataFrame, anomalies: DataFrame, as_of=DEFAULT_AS_OF, hours: float = 24, limit: int = 100,
+                      severity: str | None = None) -> DataFrame:
+    """Every subscriber's newest ``limit`` statistics rows and anomalies, numbered by ``rank`` in each ``section``.
+
+    A null means that the section has no such field. The newest rows are found in
+    two steps, first within shares of a subscriber's rows, so that no task sorts all of
+    ``unknown``.
+    """
+    text, time = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
+    statistics = lookback(stats, "timestamp", as_of, hours).select(
+        "subscriber", F.lit("statistics").alias("section"), "timestamp", "second_party", "bytes", time.alias("detection_time"),
+        text.alias("anomaly_type"), text.alias("severity"))
+    found = lookback(anomalies, "timestamp", as_of, hours)
+    if _given(severity):
+        found = found.where(F.col("severity") == F.lit(severity))
+    rows = statistics.unionByName(found.select(
+        "subscriber", F.lit("anomalies").alias("section"), "timestamp", "second_party", F.col("current_value").alias("bytes"),
+        "detection_time", "anomaly_type", "severity"))
+    newest = F.col("detection_time").desc(), F.col("timestamp").desc(), "second_party", "anomaly_type", "severity", "bytes"
+    share = F.pmod(F.xxhash64("timestamp", "second_party", "bytes"), F.lit(SHARES))
+    for group in (["subscriber", "section", share], ["subscriber", "section"]):
+        rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*newest))).where(F.col("rank") <= limit)
+    return rows.select("subscriber", "section", "rank", "timestamp", "second_party", "bytes", "detection_time", "anomaly_type", "severity")
+
+
 # --- the advertised example questions -------------------------------------------------------------
 
 

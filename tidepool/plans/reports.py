@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.operators import reports
+from tidepool.operators import anomalies, reports
 from tidepool.sources.tables import read_table
 
 
@@ -70,6 +70,16 @@ def dashboard_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.dashboard_report(_stats(spark, tables_dir), _anomalies(spark, tables_dir))
 
 
+def subscriber_report_job_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber's newest hundred statistics rows and anomalies of the last 24 hours."""
+    return reports.subscriber_report(_stats(spark, tables_dir), _anomalies(spark, tables_dir))
+
+
+def spike_threshold_backtest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many spikes each threshold would have raised on every stored day."""
+    return anomalies.spike_threshold_backtest(_stats(spark, tables_dir))
+
+
 def top_subscribers_by_bytes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_subscribers_by_bytes(_stats(spark, tables_dir))
 
@@ -209,3 +219,35 @@ TOTAL_USAGE_SQL = f"""
 SELECT CAST(SUM(bytes) AS BIGINT) AS total_bytes FROM subscriber_stats
 WHERE timestamp >= {_AS_OF} - INTERVAL 6 HOUR AND timestamp <= {_AS_OF}
 """
+
+SUBSCRIBER_REPORT_JOB_SQL = f"""
+WITH given AS (
+  SELECT subscriber, 'statistics' AS section, timestamp, second_party, bytes, NULL::TIMESTAMPTZ AS detection_time,
+         NULL::VARCHAR AS anomaly_type, NULL::VARCHAR AS severity FROM subscriber_stats
+  UNION ALL
+  SELECT subscriber, 'anomalies', timestamp, second_party, current_value, detection_time, anomaly_type, severity FROM traffic_anomalies
+)
+SELECT subscriber, section,
+       CAST(row_number() OVER (PARTITION BY subscriber, section ORDER BY detection_time DESC, timestamp DESC, second_party, anomaly_type,
+                               severity, bytes) AS INTEGER) AS rank,
+       timestamp, second_party, bytes, detection_time, anomaly_type, severity
+FROM given
+WHERE timestamp >= {_AS_OF} - INTERVAL 24 HOUR AND timestamp <= {_AS_OF}
+QUALIFY rank <= 100
+"""
+
+SPIKE_THRESHOLD_BACKTEST_SQL = """
+WITH minutes AS (
+  SELECT date_trunc('minute', timestamp) AS window_end, subscriber, second_party, SUM(bytes) AS bytes
+  FROM (SELECT DISTINCT * FROM subscriber_stats) GROUP BY ALL
+), compared AS (
+  SELECT *, COUNT(*) OVER baseline AS n, SUM(bytes) OVER baseline AS total FROM minutes
+  WINDOW baseline AS (PARTITION BY subscriber, second_party ORDER BY window_end ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING)
+), judged AS (
+  SELECT *, CAST(threshold AS DOUBLE) AS t, n >= 3 AND total > 0 AND bytes * n >= threshold * total AS spike
+  FROM compared, (VALUES (2), (3), (4), (5), (8)) v(threshold)
+)
+SELECT t AS threshold, CAST(window_end AS DATE) AS day, COUNT(*) AS windows, COUNT(*) FILTER (spike) AS spikes,
+       COUNT(DISTINCT subscriber) FILTER (spike) AS affected_subscribers
+FROM judged GROUP BY ALL
+"""

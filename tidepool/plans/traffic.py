@@ -57,6 +57,11 @@ def subscriber_dimension_query(spark: SparkSession, tables_dir: str) -> DataFram
     return dimension(spark, tables_dir)
 
 
+def subscriber_map_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local addresses in the traffic that the subscriber map lacks or lists with another MAC."""
+    return enrich.subscriber_map_audit(parsed_packets(spark, tables_dir), dimension(spark, tables_dir))
+
+
 def subscriber_enrichment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per packet: subscriber, machine, MAC, traffic direction and second party."""
     return enriched_packets(spark, tables_dir, exclude_protocols=False).select(

@@ -25,7 +25,7 @@ from tidepool.sources.tables import read_table, read_table_if_exists, table_path
 from tidepool.streaming import progress
 from tidepool.streaming.jobs import topic_partitions
 from tidepool.streaming.topic import batch_load_id, capture_line_stream, file_topic_stream, write_batch
-from tidepool.streaming.traffic import _start, prepare_streaming
+from tidepool.streaming.traffic import HOUR, _start, hours, prepare_streaming
 
 # feed -> (keys of its totals, columns copied from the packet)
 FEEDS = {
@@ -35,7 +35,7 @@ FEEDS = {
 }
 STAGED_SCHEMA = ("msg_partition int, msg_offset long, arrival_ts timestamp, subscriber string, traffic_type string, "
                  "protocols string, packet_time timestamp, source_hostname string, dest_hostname string, "
-                 "frame_len int, accepted boolean")
+                 "frame_len int, accepted boolean, hour long")
 
 
 def start_totals_ingest(spark: SparkSession, topic: DataFrame, dimension: DataFrame, out_dir: str,
@@ -43,8 +43,8 @@ def start_totals_ingest(spark: SparkSession, topic: DataFrame, dimension: DataFr
     """Start the stream that parses and attributes each message once, into the stage that the totals read."""
     prepare_streaming(spark)
     parsed = enrich.subscriber_enrichment_simple(packets.parse_messages(topic), dimension)
-    staged = parsed.withColumn("accepted", F.col("reject_reason").isNull())
-    writer = staged.select(*[field.split()[0] for field in STAGED_SCHEMA.split(", ")]).writeStream.format("parquet")
+    staged = parsed.withColumns({"accepted": F.col("reject_reason").isNull(), "hour": F.floor(F.unix_seconds("arrival_ts") / HOUR)})
+    writer = staged.select(*[field.split()[0] for field in STAGED_SCHEMA.split(", ")]).writeStream.format("parquet").partitionBy("hour")
     writer = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "totals_ingest"))
     return writer.trigger(**(trigger or {"availableNow": True})).start(os.path.join(out_dir, "simple_packets"))
 
@@ -53,7 +53,7 @@ def count_on(spark: SparkSession, out_dir: str, before: int | None, until: int |
     """Add the packets that arrived from ``before`` until ``until`` (None: all) to both feeds."""
     load = progress.load_name(until)
     arrived = spark.read.parquet(os.path.join(out_dir, "simple_packets")).where("accepted").where(
-        progress.between("arrival_ts", before, until))
+        progress.between("arrival_ts", before, until) & hours(before, until))
     for feed, (keys, columns) in FEEDS.items():
         rows = running.running_totals(arrived, keys)
         sums = arrived.groupBy(*keys).agg(
@@ -81,7 +81,7 @@ def start_running_totals(spark: SparkSession, out_dir: str, partitions: int, tri
             write_batch(spark.createDataFrame([], stored.schema), os.path.join(out_dir, feed), progress.load_name(None))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        before, until = progress.advance(batch, os.path.join(out_dir, "totals_progress"), batch_id, partitions)
+        before, until, _ = progress.advance(batch, os.path.join(out_dir, "totals_progress"), batch_id, partitions)
         if until != before:
             count_on(spark, out_dir, before, until)
 
@@ -90,9 +90,9 @@ def start_running_totals(spark: SparkSession, out_dir: str, partitions: int, tri
     return _start(arrivals, os.path.join(out_dir, "_checkpoints", "running_totals"), sink, trigger)
 
 
-def close_running_totals(spark: SparkSession, out_dir: str, partitions: int) -> None:
+def close_running_totals(spark: SparkSession, out_dir: str) -> None:
     """At the end of a bounded input, with the stream stopped: count the packets still held back."""
-    count_on(spark, out_dir, progress.last_bound(spark, os.path.join(out_dir, "totals_progress"), partitions), None)
+    count_on(spark, out_dir, progress.last_bound(spark, os.path.join(out_dir, "totals_progress")), None)
 
 
 def stream_running_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def stream_running_totals_query(spark: SparkSession, tables_dir: str) -> DataFra
     partitions = topic_partitions(spark, tables_dir)
     start_totals_ingest(spark, topic, dimension, out_dir).awaitTermination()
     start_running_totals(spark, out_dir, partitions).awaitTermination()
-    close_running_totals(spark, out_dir, partitions)
+    close_running_totals(spark, out_dir)
     feed = spark.read.parquet(os.path.join(out_dir, "running_subscriber_protocol"))
     return feed.select(
         "msg_offset", "subscriber", "traffic_type", F.col("protocols").alias("protocol"), "packet_count",
