@@ -60,3 +60,14 @@ def test_evidence_reads_the_topic_once(spark):
     plan = _plan(evidence).split("== Initial Plan ==")[0]
     assert "ReusedExchange" in plan
     assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "arrival_ts" in line]) == 1
+
+
+def test_running_totals_shuffle_packets_once(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(tp.running_global_protocol_query(spark, data_dir("odd")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "from_json(" not in plan  # the topic was parsed when the packets were staged
+    # packets by (key, bucket), their totals by the same, by key, and back; the join adds none
+    assert plan.count("Exchange hashpartitioning") == 4 and plan.count("SortMergeJoin") == 1

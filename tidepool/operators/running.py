@@ -7,58 +7,49 @@ A key here is a protocol stack (optionally with the subscriber), so a few keys
 carry most packets. A plain window partitioned by key would sort a hot key's
 packets in one task. Instead the running total is computed in two levels:
 
-1. packets are bucketed by arrival minute and ranked within (key, bucket) with
-   a window function - the hot key is split over as many tasks as it has
-   active minutes;
+1. packets are bucketed by arrival second and ranked within (key, bucket) with
+   a window function, so a hot key is split over all tasks;
 2. each (key, bucket) total is turned into a bucket offset with a second,
    much smaller window over bucket totals per key;
-3. the offsets are joined back on (key, bucket) and added.
+3. the offsets are joined back on (key, bucket) and added. The ranked packets
+   already lie by these columns, so they are shuffled once.
 
-The result equals the one-level window exactly.
+The result equals the one-level window exactly. Packets are read twice, for the ranks
+and for the totals: give a stored table, not one that is costly to compute.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_SECONDS = 60
+BUCKET_SECONDS = 1
 
 
 def running_totals(packets: DataFrame, keys: list[str], bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """``packets`` plus ``packet_count`` and ``total_bytes`` running per ``keys`` in (arrival_ts, msg_offset) order."""
-    length = F.coalesce(F.col("frame_len").cast("long"), F.lit(0))
     micros = F.unix_micros(F.col("arrival_ts"))
-    bucket = F.coalesce(micros - F.pmod(micros, F.lit(bucket_seconds * 1_000_000)), F.lit(-(2 ** 62)))
-    keyed = packets.withColumn("_bucket", bucket).withColumn("_len", length)
+    # keys without nulls, which a plain equi-join can match
+    filled = {f"_key{i}": F.coalesce(F.col(k), F.lit("")) for i, k in enumerate(keys)} | {f"_null{i}": F.col(k).isNull() for i, k in enumerate(keys)}
+    keyed = packets.withColumns(filled | {
+        "_bucket": F.coalesce(micros - F.pmod(micros, F.lit(bucket_seconds * 1_000_000)), F.lit(-(2 ** 62))),
+        "_len": F.coalesce(F.col("frame_len").cast("long"), F.lit(0)),
+    })
+    group = [*filled, "_bucket"]
     order = [F.col("arrival_ts").asc_nulls_first(), F.col("msg_offset")]
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     ranked = keyed.withColumn("_n", F.count(F.lit(1)).over(within)).withColumn("_b", F.sum("_len").over(within))
-    totals = keyed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.sum("_len").alias("_bb"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    offsets = totals.select(
-        *[F.col(k).alias(renamed[k]) for k in keys], F.col("_bucket").alias("_obucket"),
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_bb").over(before), F.lit(0)).alias("_ob"),
-    )
-    condition = _same_key(keys, renamed) & (F.col("_bucket") == F.col("_obucket"))
-    joined = ranked.join(offsets, on=condition, how="inner")
-    return joined.select(
+    totals = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_bn"), F.sum("_len").alias("_bb"))
+    before = Window.partitionBy(*filled).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
+                            F.coalesce(F.sum("_bb").over(before), F.lit(0)).alias("_ob"))
+    return ranked.join(offsets, group).select(
         *packets.columns,
         (F.col("_n") + F.col("_on")).cast("long").alias("packet_count"),
         (F.col("_b") + F.col("_ob")).cast("long").alias("total_bytes"),
     )
 
 
-def _same_key(keys: list[str], renamed: dict[str, str]) -> Column:
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(renamed[k]))
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def running_subscriber_protocol(attributed: DataFrame) -> DataFrame:
     """Per packet: running totals per (subscriber, protocol stack), with its direction, time and hostnames."""
     out = running_totals(attributed, ["subscriber", "protocols"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import anomalies, enrich, packets, running, windows
 from tidepool.operators.reports import _ts
+from tidepool.session import fresh_folder
 from tidepool.sources.tables import read_table
 
 LEADERBOARD_AS_OF = dt.datetime(2026, 3, 3, 12, 0, 0)
@@ -143,15 +144,24 @@ def zscore_anomalies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.zscore_anomalies(_baseline(spark, tables_dir))
 
 
+def staged(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written once to the work folder, for plans that read them more than once."""
+    path = fresh_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def running_subscriber_protocol_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per packet: running totals per (subscriber, protocol stack) under the simple attribution."""
-    attributed = enrich.subscriber_enrichment_simple(parsed_packets(spark, tables_dir), dimension(spark, tables_dir))
-    return running.running_subscriber_protocol(attributed)
+    attributed = enrich.subscriber_enrichment_simple(parsed_packets(spark, tables_dir), dimension(spark, tables_dir)).select(
+        "msg_offset", "arrival_ts", "packet_time", "subscriber", "traffic_type", "protocols", "source_hostname", "dest_hostname", "frame_len")
+    return running.running_subscriber_protocol(staged(spark, attributed, "attributed-packets"))
 
 
 def running_global_protocol_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per packet: running totals per protocol stack over all subscribers."""
-    return running.running_global_protocol(parsed_packets(spark, tables_dir))
+    parsed = parsed_packets(spark, tables_dir).select("msg_offset", "arrival_ts", "packet_time", "protocols", "frame_len")
+    return running.running_global_protocol(staged(spark, parsed, "parsed-packets"))
 
 
 def alert_feed_query(spark: SparkSession, tables_dir: str) -> DataFrame:
