@@ -5,17 +5,17 @@ modalities it supplies (text vector against ``text_embedding``, audio vector
 against ``audio_embedding``). A document whose cosine is undefined for a
 supplied modality (a zero vector) is never a hit. Ties are broken by id.
 
-Requests are taken in blocks of bounded size. Each block is broadcast and every
-document partition is scored where it lies with NumPy matrix products, keeping
-the best ``k`` per request as its batches pass: documents are never shuffled and
-no (request, document) pair becomes a row. A ``row_number`` filter per request
-over the partitions' candidates gives the final hits.
+Documents are dealt to tiles of bounded size, each scored by one task. Every tile gets
+all requests, which the task reads batch by batch behind the tile's documents:
+the index is read and shuffled once for any number of requests, and neither the
+driver nor a task ever holds them all. Scores are NumPy matrix products; only each
+tile's best ``k`` hits for a request become rows. A ``row_number`` filter per request
+over the tiles' hits gives the final ones.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 DEFAULT_K = 10
 SINGLE_WEIGHT = 0.7
 HYBRID_WEIGHT = 0.5
-REQUESTS_PER_BLOCK = 1_000
-SCORE_CHUNK = 4096
+TILE_DOCUMENTS = 20_000
+SCORED_DOCUMENTS = 4096  # at a time, for
+SCORED_REQUESTS = 512
 TIE_DECIMALS = 12
 
 HIT_FIELDS = ["filename", "transcription", "language", "duration"]
@@ -91,92 +92,67 @@ def _unit_rows(vectors, dim: int | None) -> tuple[np.ndarray, np.ndarray]:
     return m, ok
 
 
-def _score_cell(docs: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
-    """Top-k candidates per request among one block of documents."""
-    if docs.empty or reqs.empty:
-        return pd.DataFrame(columns=[f.name for f in CANDIDATE_SCHEMA.fields])
-    has_t = np.array([v is not None for v in reqs["text_vector"]])
-    has_a = np.array([v is not None for v in reqs["audio_vector"]])
-    qt, qt_ok = _unit_rows(list(reqs["text_vector"]), None)
-    qa, qa_ok = _unit_rows(list(reqs["audio_vector"]), None)
-    wt = reqs["text_weight"].to_numpy(dtype=np.float64)
-    wa = reqs["audio_weight"].to_numpy(dtype=np.float64)
-    ks = reqs["k"].to_numpy(dtype=np.int64)
-    ids = docs["id"].to_numpy(dtype=object)
-    best: list[list[tuple[float, str, int]]] = [[] for _ in range(len(reqs))]
-    for start in range(0, len(docs), SCORE_CHUNK):
-        part = docs.iloc[start:start + SCORE_CHUNK]
-        dt_, dt_ok = _unit_rows(list(part["text_embedding"]), qt.shape[1] if qt.shape[1] else None)
-        da_, da_ok = _unit_rows(list(part["audio_embedding"]), qa.shape[1] if qa.shape[1] else None)
-        score = np.ones((len(reqs), len(part)))
-        valid = np.ones((len(reqs), len(part)), dtype=bool)
-        if has_t.any() and dt_.shape[1] == qt.shape[1]:
-            score += np.where(has_t[:, None], wt[:, None] * (qt @ dt_.T), 0.0)
-            valid &= ~has_t[:, None] | (qt_ok[:, None] & dt_ok[None, :])
-        elif has_t.any():
-            valid &= ~has_t[:, None]
-        if has_a.any() and da_.shape[1] == qa.shape[1]:
-            score += np.where(has_a[:, None], wa[:, None] * (qa @ da_.T), 0.0)
-            valid &= ~has_a[:, None] | (qa_ok[:, None] & da_ok[None, :])
-        elif has_a.any():
-            valid &= ~has_a[:, None]
-        ranked = np.where(valid, np.round(score, TIE_DECIMALS), -np.inf)
-        part_ids = ids[start:start + SCORE_CHUNK]
-        for r in range(len(reqs)):
-            k = int(ks[r])
-            if k <= 0:
-                continue
-            row = ranked[r]
-            usable = np.flatnonzero(row > -np.inf)
-            if usable.size == 0:
-                continue
-            if usable.size > k:
-                kth = np.partition(row[usable], usable.size - k)[usable.size - k]
-                usable = usable[row[usable] >= kth]
-            cands = best[r] + [(float(row[i]), part_ids[i], start + int(i)) for i in usable]
-            cands.sort(key=lambda c: (-c[0], c[1]))
-            best[r] = cands[:k]
-    at = np.array([pos for cands in best for _, _, pos in cands], dtype=np.int64)
-    owner = np.repeat(np.arange(len(reqs)), [len(cands) for cands in best])
-    hits = docs[["id", *HIT_FIELDS]].iloc[at].reset_index(drop=True)
-    hits["score"] = np.array([score for cands in best for score, _, _ in cands], dtype=np.float64)
-    hits["request_id"] = reqs["request_id"].to_numpy()[owner]
-    hits["k"] = ks[owner]
-    return hits[CANDIDATE_SCHEMA.names]
-
-
-def _top_k_per_request(candidates: pd.DataFrame) -> pd.DataFrame:
-    """Each request's best ``k`` candidates."""
-    ordered = candidates.sort_values(["request_id", "score", "id"], ascending=[True, False, True], kind="stable")
-    return ordered[ordered.groupby("request_id").cumcount() < ordered["k"]]
-
-
-def _block_candidates(documents: DataFrame, block: DataFrame) -> DataFrame:
-    """Each document partition's best hits for one block of requests."""
-    shared = documents.sparkSession.sparkContext.broadcast(block.toPandas())
-
-    def score_partition(batches):
-        best = None
-        for batch in batches:
-            found = _score_cell(batch, shared.value)
-            best = _top_k_per_request(found if best is None else pd.concat([best, found], ignore_index=True))
-        if best is not None:
-            yield best
-
-    docs = documents.select("id", *HIT_FIELDS, "text_embedding", "audio_embedding")
-    return docs.mapInPandas(score_partition, CANDIDATE_SCHEMA)
-
-
-def exact_search(documents: DataFrame, requests: DataFrame, requests_per_block: int = REQUESTS_PER_BLOCK) -> DataFrame:
+def _scores(reqs: pd.DataFrame, docs: pd.DataFrame) -> np.ndarray:
+    """Score of every request (rows) and document (columns); ``-inf`` where a supplied vector has no cosine."""
+    score = np.ones((len(reqs), len(docs)))
+    for vector, weight in (("text_vector", "text_weight"), ("audio_vector", "audio_weight")):
+        given = np.array([v is not None for v in reqs[vector]])
+        if given.any():
+            asked, sound = _unit_rows(list(reqs[vector]), None)
+            held, present = _unit_rows(list(docs[vector]), asked.shape[1])
+            part = np.where(sound[:, None] & present, reqs[weight].to_numpy(float)[:, None] * (asked @ held.T), -np.inf)
+            score += np.where(given[:, None], part, 0.0)
+    return np.round(score, TIE_DECIMALS)
+
+
+def _best_hits(docs: pd.DataFrame, reqs: pd.DataFrame) -> pd.DataFrame:
+    """Each request's best ``k`` of some documents, which are in order of id."""
+    ks = reqs["k"].to_numpy(np.int64)
+    request, doc, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for start in range(0, len(docs), SCORED_DOCUMENTS):
+        found = _scores(reqs, docs.iloc[start:start + SCORED_DOCUMENTS])
+        most = min(max(int(ks.max()), 1), found.shape[1])
+        r, d = np.nonzero((found >= np.partition(found, -most, axis=1)[:, -most, None]) & (found > -np.inf))
+        request, doc, score = np.append(request, r), np.append(doc, d + start), np.append(score, found[r, d])
+        order = np.lexsort((doc, -score, request))
+        request, doc, score = request[order], doc[order], score[order]
+        wanted = np.arange(len(request)) - np.searchsorted(request, request) < ks[request]
+        request, doc, score = request[wanted], doc[wanted], score[wanted]
+    hits = docs[["id", *HIT_FIELDS]].iloc[doc].reset_index(drop=True)
+    return hits.assign(score=score, request_id=reqs["request_id"].to_numpy()[request], k=ks[request])[CANDIDATE_SCHEMA.names]
+
+
+def _score_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Best hits of each tile, from rows sorted so that a tile's documents come before its requests."""
+    tile, held, docs = None, [], None
+    for batch in batches:
+        for number, rows in batch.groupby("tile"):
+            if number != tile:
+                tile, held, docs = number, [], None
+            asks = rows["asks"].to_numpy(bool)
+            if not asks.all():
+                held.append(rows[~asks])
+            if asks.any() and held:
+                docs = pd.concat(held).sort_values("id", na_position="first", kind="stable") if docs is None else docs
+                for start in range(0, int(asks.sum()), SCORED_REQUESTS):
+                    yield _best_hits(docs, rows[asks].iloc[start:start + SCORED_REQUESTS])
+
+
+def exact_search(documents: DataFrame, requests: DataFrame, tile_documents: int = TILE_DOCUMENTS) -> DataFrame:
     """Exact top-k hits for every answerable request (columns of ``SEARCH_HIT_SCHEMA``).
 
-    ``requests_per_block`` is the average size of a block; the result doesn't depend on it.
+    ``tile_documents`` is the average size of a tile; the result doesn't depend on it.
     """
-    plan = search_plan(requests).where(F.col("error").isNull()).drop("error", "kind")
-    blocks = max(1, math.ceil(plan.count() / requests_per_block))
-    number = F.pmod(F.xxhash64("request_id"), F.lit(blocks))
-    candidates = [_block_candidates(documents, plan.where(number == block)) for block in range(blocks)]
-    return rank_candidates(reduce(DataFrame.union, candidates), documents.count())
+    total = documents.count()
+    tiles = -(-total // tile_documents) or 1
+    held = documents.select(
+        F.pmod(F.xxhash64("id"), F.lit(tiles)).alias("tile"), F.lit(False).alias("asks"), "id", *HIT_FIELDS,
+        F.col("text_embedding").alias("text_vector"), F.col("audio_embedding").alias("audio_vector"))
+    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles - 1).cast("long")))
+    asked = search_plan(requests).where(F.col("error").isNull()).drop("error", "kind").select(
+        every_tile.alias("tile"), F.lit(True).alias("asks"), "*")
+    rows = held.unionByName(asked, allowMissingColumns=True).repartition("tile").sortWithinPartitions("tile", "asks")
+    return rank_candidates(rows.mapInPandas(_score_tiles, CANDIDATE_SCHEMA), total)
 
 
 def rank_candidates(candidates: DataFrame, total: int) -> DataFrame:
