@@ -97,3 +97,9 @@ def test_a_failing_statement_affects_only_itself(spark, tmp_path):
     assert len(by[1]) == 1 and "CAST_INVALID_INPUT" in by[1][0].error
     assert len(by[2]) == 100 and not any(r.error for r in by[2])
     assert len(by[3]) == 1 and "nothing" in by[3][0].error
+
+
+def test_only_a_limit_clause_counts_as_limit():
+    assert q.has_limit("SELECT 1 limit 5") and q.has_limit("SELECT 'x' LIMIT\n5")
+    for sql in ("SELECT 'LIMIT 5'", "SELECT 1 -- LIMIT 5", "SELECT `limit` FROM t", "SELECT 1 /* LIMIT\n5 */", "SELECT unlimited FROM t", "SELECT 'it\\'s LIMIT'"):
+        assert not q.has_limit(sql), sql

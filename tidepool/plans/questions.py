@@ -9,7 +9,10 @@ model factory to ``question_answer_job`` to complete live.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +22,8 @@ from tidepool.schemas import STORED_TABLE_SCHEMAS
 from tidepool.session import fresh_folder
 from tidepool.sources.tables import read_table
 
+STATEMENTS_AT_ONCE = 8
+
 
 def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "questions")
@@ -71,14 +76,17 @@ def execute_reviewed(spark: SparkSession, reviewed: DataFrame) -> DataFrame:
 
     Output: one row per (question, result row), or one row per question whose
     statement failed or returned nothing, with ``row_count`` per statement.
-    Each statement is a job of its own, so one that fails affects its own
-    questions only. A popular question repeats one statement; it runs once.
+    Each statement is a job of its own, a few at a time, so one that fails affects
+    its own questions only. A popular question repeats one statement; it runs once.
     """
     accepted = reviewed.where(F.col("is_valid") == F.lit(True))
     staging = fresh_folder(spark, "generated-sql-results")
-    for row in accepted.select("sql").distinct().toLocalIterator():
-        q.run_statement(spark, row.sql, staging)
-    spark.createDataFrame([], q.RESULT_SCHEMA).write.mode("append").parquet(staging)
+    statements = [row.sql for row in accepted.select("sql").distinct().toLocalIterator()]
+    # a folder each: jobs that append to one folder at a time would remove each other's files
+    folders = [os.path.join(staging, f"statement={number}") for number in range(len(statements))]
+    with ThreadPoolExecutor(STATEMENTS_AT_ONCE) as pool:
+        list(pool.map(q.run_statement, repeat(spark), statements, folders))
+    spark.createDataFrame([], q.RESULT_SCHEMA).write.parquet(os.path.join(staging, "statement=none"))
     results = spark.read.schema(q.RESULT_SCHEMA).parquet(staging)
     counts = results.groupBy("sql").agg(F.count("row_json").alias("row_count"), F.max("error").alias("error"))
     rows = results.select("sql", "row_json").where(F.col("row_json").isNotNull())
