@@ -4,8 +4,10 @@ The tree is fitted on a bounded sample and then holds every vector in a leaf. A
 query walks it best bin first: a priority queue always opens the most similar
 branch not yet opened, which ranks the leaves. How many leaves to visit is
 calibrated on the sample, by widening until the wanted share of true neighbours
-is reached. Leaves are searched in parts of bounded size, and each distinct vector
-stands for its copies with the few smallest ids that a result can show.
+is reached. The best leaves go first: a query's last wanted score there is a bound,
+and the other leaves return only what reaches it. Leaves are searched in parts of
+bounded size, and each distinct vector stands for its copies with the few smallest
+ids that a result can show.
 """
 
 from __future__ import annotations
@@ -103,8 +105,8 @@ def calibrated_visits(tree: Tree, x: np.ndarray, k: int, recall: float, queries:
     return int(ranks[int(np.ceil(recall * len(ranks))) - 1]) + 1
 
 
-def nearest_rows(q_ids, q, v_ids, v, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, vector id and cosine of the ``k`` nearest for each query, itself left out.
+def nearest_rows(q_ids, q, bound, v_ids, v, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, vector id and cosine of the ``k`` nearest for each query that reach its ``bound``, itself left out.
 
     A matrix product finds who may be among them; each cosine is then summed by
     itself, so equal vectors have equal scores wherever they lie.
@@ -112,7 +114,7 @@ def nearest_rows(q_ids, q, v_ids, v, k: int) -> tuple[np.ndarray, np.ndarray, np
     rough = unit(q) @ unit(v).T
     rough[q_ids[:, None] == v_ids[None, :]] = -2
     last = np.partition(rough, -min(k, len(v)), axis=1)[:, -min(k, len(v))]
-    a, b = np.nonzero((rough >= last[:, None] - 1e-9) & (rough > -2))
+    a, b = np.nonzero((rough >= np.maximum(last, bound)[:, None] - 1e-9) & (rough > -2))
     score = (q[a] * v[b]).sum(axis=1) / np.sqrt((q[a] * q[a]).sum(axis=1) * (v[b] * v[b]).sum(axis=1))
     order = np.lexsort((v_ids[b], -score, a))
     first = np.searchsorted(a[order], a[order])
@@ -121,7 +123,7 @@ def nearest_rows(q_ids, q, v_ids, v, k: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def find_nearest(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", every: int = 50, k: int = 5,
-                 recall: float = 0.96, sample_rows: int = 20_000, part_rows: int = 5_000) -> DataFrame:
+                 recall: float = 0.96, sample_rows: int = 20_000, part_rows: int = 5_000, first_leaves: int = 3) -> DataFrame:
     """query_id, rank, vec_id and score (cosine) of the ``k`` nearest found for each row whose id is divisible by ``every``.
 
     Candidates are all rows but those with the query's id; ties go to the
@@ -150,8 +152,9 @@ def find_nearest(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     def visit(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         leaves = [shared.value.leaves_for(q, visits) for q in unit(matrix(batch["v"]))]
         of = np.repeat(np.arange(len(leaves)), [len(x) for x in leaves])
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leaves).astype(np.int64)), batch["id"].take(pa.array(of)), batch["v"].take(pa.array(of))],
-                                         names=["leaf", "id", "v"])
+        turn = np.concatenate([np.arange(len(x)) for x in leaves])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leaves).astype(np.int64)), batch["id"].take(pa.array(of)), batch["v"].take(pa.array(of)),
+                                          pa.array(turn)], names=["leaf", "id", "v", "turn"])
 
     rows = rows.where(F.size("v") == width)
     schema = "leaf long, id long, v array<double>"
@@ -160,8 +163,8 @@ def find_nearest(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     placed = kept(distinct.mapInArrow(words.batched(place), schema))
     parts = placed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts"))
     placed = placed.join(parts, "leaf").withColumn("part", F.pmod(F.xxhash64("id"), "parts")).drop("parts")
-    asked = rows.where(F.col("id") % every == 0).dropDuplicates(["id"]).mapInArrow(words.batched(visit), schema).join(parts, "leaf").withColumn(
-        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+    asked = rows.where(F.col("id") % every == 0).dropDuplicates(["id"]).mapInArrow(words.batched(visit), schema + ", turn long").join(parts, "leaf")
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
 
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -169,9 +172,16 @@ def find_nearest(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             v_ids, v = candidates["id"].to_numpy(), matrix(candidates["v"].combine_chunks())
             for at in range(0, len(queries), 1000):
                 block = queries.slice(at, 1000)
-                found.append(nearest_rows(block["id"].to_numpy(), matrix(block["v"].combine_chunks()), v_ids, v, k))
+                found.append(nearest_rows(block["id"].to_numpy(), matrix(block["v"].combine_chunks()), block["bound"].to_numpy(), v_ids, v, k))
         return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-    near = asked.groupBy("leaf", "part").cogroup(placed.groupBy("leaf", "part")).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def best(queries: DataFrame, found: DataFrame | None = None) -> DataFrame:
+        near = queries.groupBy("leaf", "part").cogroup(placed.groupBy("leaf", "part")).applyInArrow(search, "query_id long, vec_id long, score double")
+        near = near if found is None else near.unionByName(found.drop("rank"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return near.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    found = kept(best(asked.where(F.col("turn") < first_leaves).withColumn("bound", F.lit(-2.0))))
+    bounds = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("bound"))
+    others = asked.where(F.col("turn") >= first_leaves).join(bounds, "id", "left").fillna(-2.0, ["bound"])
+    return best(others, found).select("query_id", "rank", "vec_id", "score")
