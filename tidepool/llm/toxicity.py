@@ -81,7 +81,18 @@ def count_nodes(sample: DataFrame) -> DataFrame:
     return nodes.groupBy("level", "key", "parent").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def contrast(nodes: pd.DataFrame, discount: float) -> Contrast:
+def telling_nodes(nodes: DataFrame, discount: float) -> tuple[pd.DataFrame, float]:
+    """The nodes that may differ from their parent, and the share of toxic counts.
+
+    A class's departure from the prediction is at most its count, and at least
+    ``discount`` is taken off. The other nodes, most of a corpus's words, follow
+    their parent whatever that predicts, so they stay out of the model.
+    """
+    toxic, ordinary = nodes.where("level = 0").agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum("ordinary"), F.lit(0))).first()
+    return nodes.where(F.greatest("toxic", "ordinary") > discount).toPandas(), (toxic + 0.5) / (toxic + ordinary + 1)
+
+
+def contrast(nodes: pd.DataFrame, toxic_share: float, discount: float) -> Contrast:
     """Log-likelihood ratios of all nodes, from the root of the tree down.
 
     What both classes hold of a node's parent predicts their parts of the node.
@@ -89,8 +100,6 @@ def contrast(nodes: pd.DataFrame, discount: float) -> Contrast:
     class's departure from it, so that rare expressions follow their parent and
     only what clearly belongs to one class speaks for it.
     """
-    top = nodes[nodes.level == 0]
-    toxic_share = (top.toxic.sum() + 0.5) / (top.toxic.sum() + top.ordinary.sum() + 1)
     above = pd.Series([toxic_share], index=[0])
     keys, values = [], []
     for level in range(LEVELS):
@@ -119,7 +128,7 @@ def logistic(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, discount: float = 4.0) -> Contrast:
     """Fit the class models on at most ``max_rows`` labelled documents of ``docs``, which also bounds the tables' size."""
     sample = kept(labelled_sample(docs, labels, "toxic", max_rows))
-    model = contrast(count_nodes(sample).toPandas(), discount)
+    model = contrast(*telling_nodes(kept(count_nodes(sample)), discount), discount)
 
     def measure(batch: pa.RecordBatch):
         mean, size = model.texts(batch["text"]).T
