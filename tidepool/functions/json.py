@@ -30,6 +30,7 @@ def with_object(df: DataFrame, text: Column, schema: T.StructType, name: str) ->
     """``df`` plus column ``name``: ``text`` read by ``schema``, or null unless it is one JSON object and nothing else."""
     element = T.StructType([*schema.fields, T.StructField(_AFTER, T.BooleanType())])
     elements = F.concat(F.lit("["), text, F.lit(f',{{"{_AFTER}":true}}]'))
-    df = with_parsed(df, F.from_json(elements, T.ArrayType(element), _OPTIONS), name)
-    sound = (F.size(name) == 2) & F.get(name, F.lit(1))[_AFTER]
-    return df.withColumn(name, F.when(sound, F.get(name, F.lit(0))))
+    df = with_parsed(df, F.from_json(elements, T.ArrayType(element), _OPTIONS), "_elements")
+    sound = (F.size("_elements") == 2) & F.get("_elements", F.lit(1))[_AFTER]
+    # a column of its own, or every use of a field would check the elements again
+    return with_parsed(df, F.when(sound, F.get("_elements", F.lit(0))), name).drop("_elements")
