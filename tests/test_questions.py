@@ -103,3 +103,27 @@ def test_only_a_limit_clause_counts_as_limit():
     assert q.has_limit("SELECT 1 limit 5") and q.has_limit("SELECT 'x' LIMIT\n5")
     for sql in ("SELECT 'LIMIT 5'", "SELECT 1 -- LIMIT 5", "SELECT `limit` FROM t", "SELECT 1 /* LIMIT\n5 */", "SELECT unlimited FROM t", "SELECT 'it\\'s LIMIT'"):
         assert not q.has_limit(sql), sql
+
+
+def test_statements_share_a_job_and_a_failing_one_is_found(spark, tmp_path):
+    """Made-up statements, one of which fails while it runs."""
+    spark.range(300).createOrReplaceTempView("numbers")
+    statements = [f"SELECT id FROM numbers WHERE id = {i}" for i in range(20)]
+
+    def run(sqls, name):
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            q.run_statements(spark, sqls, str(tmp_path / name))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        found = {r.sql: (r.row_json, r.error) for r in spark.read.parquet(str(tmp_path / name)).collect()}
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+    one, jobs_of_one = run(statements[:1], "one")
+    found, jobs = run(statements, "all")
+    assert found == {sql: (f'{{"id":{i}}}', None) for i, sql in enumerate(statements)}
+    assert jobs == len(statements) * (jobs_of_one - 1) + 1  # a limit each, and one write for all
+    wrong = "SELECT CAST('x' || id AS INT) AS n FROM numbers"
+    mixed, _ = run([*statements[:5], wrong, *statements[5:]], "mixed")
+    assert "CAST_INVALID_INPUT" in mixed.pop(wrong)[1]
+    assert mixed == found

@@ -22,7 +22,8 @@ from tidepool.schemas import STORED_TABLE_SCHEMAS
 from tidepool.session import fresh_folder
 from tidepool.sources.tables import read_table
 
-STATEMENTS_AT_ONCE = 8
+JOBS_AT_ONCE = 8
+STATEMENTS_PER_JOB = 32
 
 
 def _questions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,17 +77,18 @@ def execute_reviewed(spark: SparkSession, reviewed: DataFrame) -> DataFrame:
 
     Output: one row per (question, result row), or one row per question whose
     statement failed or returned nothing, with ``row_count`` per statement.
-    Each statement is a job of its own, a few at a time, so one that fails affects
+    Statements share jobs, of which a few run at a time; one that fails still affects
     its own questions only. A popular question repeats one statement; it runs once.
     """
     accepted = reviewed.where(F.col("is_valid") == F.lit(True))
     staging = fresh_folder(spark, "generated-sql-results")
     statements = [row.sql for row in accepted.select("sql").distinct().toLocalIterator()]
+    shared = [statements[at:at + STATEMENTS_PER_JOB] for at in range(0, len(statements), STATEMENTS_PER_JOB)]
     # a folder each: jobs that append to one folder at a time would remove each other's files
-    folders = [os.path.join(staging, f"statement={number}") for number in range(len(statements))]
-    with ThreadPoolExecutor(STATEMENTS_AT_ONCE) as pool:
-        list(pool.map(q.run_statement, repeat(spark), statements, folders))
-    spark.createDataFrame([], q.RESULT_SCHEMA).write.parquet(os.path.join(staging, "statement=none"))
+    folders = [os.path.join(staging, f"statements={number}") for number in range(len(shared))]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        list(pool.map(q.run_statements, repeat(spark), shared, folders))
+    spark.createDataFrame([], q.RESULT_SCHEMA).write.parquet(os.path.join(staging, "statements=none"))
     results = spark.read.schema(q.RESULT_SCHEMA).parquet(staging)
     counts = results.groupBy("sql").agg(F.count("row_json").alias("row_count"), F.max("error").alias("error"))
     rows = results.select("sql", "row_json").where(F.col("row_json").isNotNull())
