@@ -61,3 +61,19 @@ def test_a_frequent_word_is_sent_once_a_piece():
 
 def test_empty_table(spark):
     assert context_mixing.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_words_in_their_usual_order_are_likelier(spark):
+    rng = random.Random(4)
+    names = [f"w{i}" for i in range(40)]
+    follow = lambda start, n: " ".join(names[(start + 7 * i) % 40] for i in range(n))
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 7 == 2][:20]
+    rows = [(i, follow(rng.randrange(40), 30 + i % 9)) for i in range(400) if i not in held]
+    usual = {i: follow(i, 35) for i in held}
+    mixed = {i + 1000: " ".join(rng.sample(text.split(), 35)) for i, text in usual.items() if zlib.crc32(str(i + 1000).encode()) % 7 == 2}
+    pairs = [(i - 1000, i) for i in mixed]
+    found = {r.doc_id: r for r in context_mixing.score_documents(
+        spark.createDataFrame([*rows, *usual.items(), *mixed.items()], "doc_id long, text string")).collect()}
+    assert pairs and all(found[i].held_out and found[j].held_out for i, j in pairs)
+    assert all(math.isclose(found[i].base_score, found[j].base_score) for i, j in pairs)
+    assert all(found[i].score > found[j].score + 5 for i, j in pairs)
